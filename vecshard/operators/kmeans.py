@@ -3,12 +3,12 @@
 Two trainers:
 
 - ``lloyd``: Lloyd rounds from given centres, reproducible for any partitioning.
-  A round labels every vector with the nearest centre (a projection with the
-  centres as literals), then one grouped aggregate sums each cluster's vectors
-  element by element with a map-side partial step, so even a cluster holding
-  half of the items is combined in every task before the shuffle. Only k x d
-  sums come back to the driver, which moves the centres and checks the stop
-  rule. An empty cluster keeps its centre; ties go to the lower cluster id.
+  A round is one Spark job: every task labels its vectors with the nearest
+  centre and folds them into k partial sums with NumPy (Arrow batches through
+  ``mapInPandas``), and a grouped aggregate adds the partial sums of all tasks.
+  Even a cluster holding half of the items is combined in every task before the
+  shuffle. Only k x d sums come back to the driver, which moves the centres and
+  checks the stop rule. An empty cluster keeps its centre; ties go to the lower cluster id.
 - ``kmeans_parallel``: Spark MLlib's k-means with a random k-means|| start.
 """
 
@@ -17,11 +17,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vecshard.operators.centroids import Centroids, assign_with_d2
+from vecshard.operators.centroids import Centroids
 
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 20
@@ -37,12 +39,52 @@ class KMeansResult:
     trace: list[tuple[int, float, float]] = field(default_factory=list)
 
 
+def _partial_sums(ids: np.ndarray, mat: np.ndarray, vector: str):
+    """Per Arrow batch stream of one task: count, summed d2 and element sums per nearest centre."""
+    k, dim = mat.shape
+
+    def run(batches):
+        n = np.zeros(k, dtype=np.int64)
+        cost = np.zeros(k, dtype=np.float64)
+        sums = np.zeros((k, dim), dtype=np.float64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[vector].to_numpy()).astype(np.float64)
+            d2 = np.empty((len(x), k), dtype=np.float64)
+            for j in range(k):
+                d2[:, j] = ((x - mat[j]) ** 2).sum(axis=1)
+            best = d2.argmin(axis=1)
+            n += np.bincount(best, minlength=k)
+            cost += np.bincount(best, weights=d2[np.arange(len(x)), best], minlength=k)
+            np.add.at(sums, best, x)
+        keep = n > 0
+        out = {"cluster_id": ids[keep].astype(np.int32), "n": n[keep], "cost": cost[keep]}
+        for i in range(dim):
+            out[f"s{i}"] = sums[keep, i]
+        yield pd.DataFrame(out)
+
+    return run
+
+
 def cluster_sums(vectors: DataFrame, centroids: Centroids, vector: str = "vector") -> dict[int, tuple[int, float, list[float]]]:
-    """Per cluster of the nearest-centre assignment: item count, summed d2 and element sums."""
-    dim = len(centroids[0][1])
-    labelled = assign_with_d2(vectors.select(vector), centroids, vector)
-    sums = [F.sum(F.get(F.col(vector), i)).alias(f"s{i}") for i in range(dim)]
-    rows = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.sum("d2").alias("cost"), *sums).collect()
+    """Per cluster of the nearest-centre assignment: item count, summed d2 and element sums.
+
+    Every task folds its rows into k partial sums with NumPy before anything
+    moves, so the shuffle carries at most k rows per task however the items are
+    spread over the clusters. A distance tie goes to the lower cluster id.
+    """
+    ids = np.array([i for i, _ in centroids], dtype=np.int64)
+    mat = np.array([c for _, c in centroids], dtype=np.float64)
+    dim = mat.shape[1]
+    schema = T.StructType(
+        [T.StructField("cluster_id", T.IntegerType()), T.StructField("n", T.LongType()),
+         T.StructField("cost", T.DoubleType())]
+        + [T.StructField(f"s{i}", T.DoubleType()) for i in range(dim)]
+    )
+    partial = vectors.select(vector).mapInPandas(_partial_sums(ids, mat, vector), schema)
+    sums = [F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]
+    rows = partial.groupBy("cluster_id").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *sums).collect()
     return {
         int(r["cluster_id"]): (int(r["n"]), float(r["cost"]), [float(r[f"s{i}"]) for i in range(dim)]) for r in rows
     }

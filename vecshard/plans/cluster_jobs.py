@@ -20,7 +20,7 @@ HOUSE_ITEM = "1000"
 
 # Current vectors numbered in string order and labelled with the nearest start centre (CTE named assigned).
 START_ASSIGNMENT_CTE = CURRENT_VECTORS_CTE + """,
-idx AS (SELECT *, (row_number() OVER (ORDER BY item_id::BLOB) - 1)::BIGINT AS item_index FROM cur),
+idx AS (SELECT *, (row_number() OVER (ORDER BY encode(item_id)) - 1)::BIGINT AS item_index FROM cur),
 dist AS (
   SELECT i.item_index, i.item_id, i.vector, i.exported_at, i.written_at, c.cluster_id,
          list_sum(list_transform(generate_series(1, len(i.vector)),

@@ -16,13 +16,13 @@ from vecshard.plans.ingest_jobs import CHECKED_LINES_SQL, CURRENT_VECTORS_CTE
 
 # Dense rank of every distinct valid item id in binary string order.
 ID_DICTIONARY_SQL = CHECKED_LINES_SQL + """
-SELECT item_id, (row_number() OVER (ORDER BY item_id::BLOB) - 1)::BIGINT AS item_index
+SELECT item_id, (row_number() OVER (ORDER BY encode(item_id)) - 1)::BIGINT AS item_index
 FROM (SELECT DISTINCT item_id FROM checked WHERE reason IS NULL)
 """
 
 # Dictionary records '(id,index)'.
 ID_DICTIONARY_RECORDS_SQL = CHECKED_LINES_SQL + """
-SELECT '(' || item_id || ',' || (row_number() OVER (ORDER BY item_id::BLOB) - 1)::BIGINT::VARCHAR || ')' AS record
+SELECT '(' || item_id || ',' || (row_number() OVER (ORDER BY encode(item_id)) - 1)::BIGINT::VARCHAR || ')' AS record
 FROM (SELECT DISTINCT item_id FROM checked WHERE reason IS NULL)
 """
 
@@ -32,7 +32,7 @@ fresh AS (SELECT DISTINCT item_id FROM checked WHERE reason IS NULL
           AND item_id NOT IN (SELECT item_id FROM prev_dictionary))
 SELECT item_id, item_index, false AS is_new FROM prev_dictionary
 UNION ALL
-SELECT item_id, (SELECT max(item_index) FROM prev_dictionary) + row_number() OVER (ORDER BY item_id::BLOB),
+SELECT item_id, (SELECT max(item_index) FROM prev_dictionary) + row_number() OVER (ORDER BY encode(item_id)),
        true FROM fresh
 """
 

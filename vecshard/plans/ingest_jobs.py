@@ -23,7 +23,7 @@ e AS (
       lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS elems
   FROM f),
 c AS (
-  SELECT *, list_transform(elems, x ->
+  SELECT *, list_transform(elems, lambda x:
       CASE WHEN regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
            THEN CASE WHEN TRY_CAST(x AS DOUBLE) IS NULL OR isinf(TRY_CAST(x AS DOUBLE)) THEN 2 ELSE 0 END
            WHEN regexp_full_match(x, '[+-]?(NaN|Infinity)') THEN 2

@@ -299,3 +299,24 @@ def test_nearest_centroid_expression_ignores_row_order(spark):
     df = _vectors(spark, [("p", [0.0, 0.0]), ("q", [10.0, 10.0])]).orderBy(F.desc("item_id"))
     got = {r["item_id"]: r["cluster_id"] for r in OC.assign(df, [(0, [9.0, 9.0]), (1, [1.0, 1.0])]).collect()}
     assert got == {"p": 1, "q": 0}
+
+
+@pytest.mark.parametrize("numpy_path", [False, True])
+def test_null_vectors_get_no_cluster(spark, monkeypatch, numpy_path):
+    if numpy_path:
+        monkeypatch.setattr(OC, "MAX_UNROLLED_TERMS", 0)
+    df = spark.createDataFrame([("p", [0.0, 0.0]), ("n", None), ("q", [4.0, 4.0])], "item_id STRING, vector ARRAY<DOUBLE>")
+    got = {r["item_id"]: r["cluster_id"] for r in OC.assign(df, [(0, [0.0, 0.0]), (1, [5.0, 5.0])]).collect()}
+    assert got == {"p": 0, "n": None, "q": 1}
+
+
+def test_projection_paths_agree(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(40, 6))
+    df = _vectors(spark, [(f"i{n}", v) for n, v in enumerate(x)])
+    model = OP.PCAResult(rng.normal(size=(6, 2)), np.array([0.6, 0.4]))
+    unrolled = {r["item_id"]: r["reduced"] for r in OP.project(df, model).collect()}
+    monkeypatch.setattr(OP, "MAX_UNROLLED_TERMS", 0)
+    batched = {r["item_id"]: r["reduced"] for r in OP.project(df, model).collect()}
+    for key, value in unrolled.items():
+        assert batched[key] == pytest.approx(value, rel=1e-12, abs=1e-12)

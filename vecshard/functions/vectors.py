@@ -99,12 +99,12 @@ def centroid_distances(vector: Column | str, centroids: Sequence[tuple[int, Sequ
 
 
 def nearest_centroid(vector: Column | str, centroids: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """``struct(d2, cluster_id)`` of the nearest centroid; a tie goes to the lower id."""
-    return F.array_min(centroid_distances(vector, centroids))
+    """``struct(d2, cluster_id)`` of the nearest centroid; a tie goes to the lower id; null for a null vector."""
+    return F.when(_as_col(vector).isNotNull(), F.array_min(centroid_distances(vector, centroids)))
 
 
 def nearest_centroids(
     vector: Column | str, centroids: Sequence[tuple[int, Sequence[float]]], n: int
 ) -> Column:
-    """The ``n`` nearest centroids as an array of ``struct(d2, cluster_id)``, nearest first."""
-    return F.slice(F.array_sort(centroid_distances(vector, centroids)), 1, n)
+    """The ``n`` nearest centroids as an array of ``struct(d2, cluster_id)``, nearest first; null for a null vector."""
+    return F.when(_as_col(vector).isNotNull(), F.slice(F.array_sort(centroid_distances(vector, centroids)), 1, n))

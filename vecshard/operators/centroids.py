@@ -2,10 +2,12 @@
 
 A centroid table (``cluster_id INT, centroid ARRAY<DOUBLE>``) is a model: k rows
 of d numbers. Assignment brings it to the driver once, checks its size, and
-turns it into literals of one projection, so every vector is labelled where it
-lies with no shuffle and no join. Above ``MAX_UNROLLED_TERMS`` (k x d) the plan
-would grow too large to compile, and assignment switches to an Arrow-batched
-pandas UDF that computes the same distances with NumPy, batch by batch.
+ships it to the tasks inside the plan, so every vector is labelled where it lies
+with no shuffle and no join. Small models (k x d up to ``MAX_UNROLLED_TERMS``)
+become one generated expression. Larger ones use an Arrow-batched pandas UDF
+that computes the same distances with NumPy, batch by batch: an unrolled
+expression of hundreds of terms compiles to a method too large for the JIT and
+runs several times slower than the vectorised batch.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ Centroids = list[tuple[int, list[float]]]
 # Largest model collected to the driver: k centres of d elements.
 MAX_CENTROIDS = 100_000
 MAX_MODEL_VALUES = 50_000_000
-# Largest k x d that is unrolled into generated code.
-MAX_UNROLLED_TERMS = 4_096
+# Largest k x d that is unrolled into generated code; above it NumPy batches are faster.
+MAX_UNROLLED_TERMS = 32
 
 CENTROID_SCHEMA = T.StructType(
     [T.StructField("cluster_id", T.IntegerType(), False), T.StructField("centroid", T.ArrayType(T.DoubleType()), False)]
@@ -61,11 +63,20 @@ def _numpy_nearest(centroids: Centroids, n: int):
     mat = np.array([c for _, c in centroids], dtype=np.float64)
 
     def nearest(vectors: pd.Series) -> pd.DataFrame:
-        x = np.stack(vectors.to_numpy()).astype(np.float64)
-        d2 = ((x[:, None, :] - mat[None, :, :]) ** 2).sum(axis=2)
-        order = np.lexsort((np.broadcast_to(ids, d2.shape), d2), axis=1)[:, :n]
-        picked_d2 = np.take_along_axis(d2, order, axis=1)
-        return pd.DataFrame({"d2": list(picked_d2), "cluster_id": list(ids[order].astype(np.int32))})
+        present = vectors.notna().to_numpy()
+        d2_out = [None] * len(vectors)
+        id_out = [None] * len(vectors)
+        if present.any():
+            x = np.stack(vectors[present].to_numpy()).astype(np.float64)
+            d2 = np.empty((len(x), len(ids)), dtype=np.float64)
+            for j in range(len(ids)):
+                d2[:, j] = ((x - mat[j]) ** 2).sum(axis=1)
+            order = np.lexsort((np.broadcast_to(ids, d2.shape), d2), axis=1)[:, :n]
+            picked_d2 = np.take_along_axis(d2, order, axis=1)
+            for pos, row, picked in zip(np.flatnonzero(present), picked_d2, ids[order].astype(np.int32)):
+                d2_out[pos] = row
+                id_out[pos] = picked
+        return pd.DataFrame({"d2": d2_out, "cluster_id": id_out})
 
     return nearest
 

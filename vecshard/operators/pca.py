@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from vecshard.functions import vectors as V
 
-# Largest d x r product unrolled into generated code; larger ones use NumPy in Arrow batches.
-MAX_UNROLLED_TERMS = 4_096
+# Largest d x r product unrolled into generated code; larger ones run faster as NumPy in Arrow batches.
+MAX_UNROLLED_TERMS = 32
 
 
 @dataclass
@@ -68,8 +68,13 @@ def multiply(vector: Column | str, columns: Sequence[Sequence[float]]) -> Column
     mat = np.array(columns, dtype=np.float64).T
 
     def product(vectors: pd.Series) -> pd.Series:
-        x = np.stack(vectors.to_numpy()).astype(np.float64)
-        return pd.Series(list(x @ mat))
+        present = vectors.notna().to_numpy()
+        out = [None] * len(vectors)
+        if present.any():
+            x = np.stack(vectors[present].to_numpy()).astype(np.float64)
+            for pos, row in zip(np.flatnonzero(present), x @ mat):
+                out[pos] = row
+        return pd.Series(out, index=vectors.index)
 
     udf = F.pandas_udf(product, T.ArrayType(T.DoubleType()))
     return udf(F.col(vector) if isinstance(vector, str) else vector)

@@ -69,14 +69,15 @@ def _norm(v):
     import numpy as np
     import pandas as pd
 
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (np.floating, float)):
         v = float(v)
         if math.isnan(v):
             return None
         r = round(v, 6)
-        return 0.0 if r == 0 else r
+        # integral floats compare (and sort) like the integers a nullable int column holds
+        return int(r) if r.is_integer() else r
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):

@@ -53,6 +53,14 @@ ODD_LINES = [
     ("f1", 0, 10, "j\t-.5,+2.,3e-1", None),
     ("f1", 0, 11, "k\t1,,3", "not_a_number"),
     ("f1", 0, 12, "café\t1,2,3", None),
+    ("f1", 0, 13, "l\t1,2,3\r", None),
+    ("f1", 0, 14, "m\t1d,2,3", "not_a_number"),
+    ("f1", 0, 15, "n\t0x1p3,2,3", "not_a_number"),
+    ("f1", 0, 16, "o\t-Infinity,2,3", "not_finite"),
+    ("f1", 0, 17, "p\t1,2,3,4", "wrong_dimension"),
+    ("f1", 0, 18, "q\t1e2 ,2, \x0c3", None),
+    ("f1", 0, 19, "r\t1,2,inf", "not_a_number"),
+    ("f1", 0, 20, "s\t1,NaN,x", "not_a_number"),
 ]
 
 
@@ -74,9 +82,25 @@ def test_parse_vectors_values(spark):
         "i": [1.0, 2.0, 3.0],
         "j": [-0.5, 2.0, 0.3],
         "café": [1.0, 2.0, 3.0],
+        "l": [1.0, 2.0, 3.0],
+        "q": [100.0, 2.0, 3.0],
     }
 
 
+def test_very_long_lines_are_checked_whole(spark):
+    dim = 200_000
+    good = ",".join(str(i % 7) for i in range(dim))
+    lines = _lines(spark, [
+        ("f2", 0, 1, "long\t" + good),
+        ("f2", 0, 2, "tail\t" + good[:-1] + "x"),
+        ("f2", 0, 3, "short\t" + good + ",1"),
+    ])
+    got = {r["line_no"]: r["reason"] for r in OL.checked_lines(lines, dim=dim).select("line_no", "reason").collect()}
+    assert got == {1: None, 2: "not_a_number", 3: "wrong_dimension"}
+    vec = OL.parse_vectors(lines, dim=dim).select("vector").first()["vector"]
+    assert vec == [float(i % 7) for i in range(dim)]
+
+
 def test_strict_parse_names_the_bad_line(spark):
     lines = _lines(spark, [("f9", 0, 1, "a\t1,2,3"), ("f9", 0, 2, "b\t1,2")])
     with pytest.raises(Exception, match="f9:2"):

@@ -27,8 +27,14 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NON_FINITE_PATTERN = r"^[+-]?(NaN|Infinity)\z"
 # Leading or trailing white space of an element, carriage returns included.
 EDGE_SPACE_PATTERN = r"^\s+|\s+\z"
-# One or more commas at the very end of the vector field.
-TRAILING_COMMAS_PATTERN = r",+\z"
+# A whole vector field of such numbers, comma-separated, each with optional
+# surrounding white space. Groups are non-capturing and every quantifier is
+# possessive: no number or space run can give characters back to a comma, so
+# nothing is lost, and the match runs as a loop, not a recursion, on long lines.
+FIELD_PATTERN = (
+    r"^\s*+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+"
+    r"(?:,\s*+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+)*+\z"
+)
 
 REASONS = ("no_vector", "not_a_number", "not_finite", "wrong_dimension")
 DEFAULT_DIM = 32
@@ -46,43 +52,81 @@ def vector_field(line: Column) -> Column:
     return F.get(F.split(line, "\t", 3), 1)
 
 
+def vector_text(line: Column) -> Column:
+    """The vector field without its trailing commas; null without a tab."""
+    return F.rtrim(vector_field(line), F.lit(","))
+
+
+def vector_numbers(line: Column) -> Column:
+    """Each comma-separated element of the vector field cast to double (null if it fails).
+
+    The cast skips the white space around a number, so only valid lines need no
+    further cleaning; ``is_valid_line`` says which lines those are.
+    """
+    return F.transform(F.split(vector_text(line), ","), lambda e: e.try_cast("double"))
+
+
+def _all_finite(nums: Column) -> Column:
+    return F.forall(nums, lambda x: x.isNotNull() & (F.abs(x) != F.lit(_INF)))
+
+
+def is_valid_line(line: Column, dim: int = DEFAULT_DIM) -> Column:
+    """True when the line has an id field, ``dim`` decimal numbers and all are finite doubles.
+
+    One pattern checks the whole field; no element is looked at on its own.
+    """
+    text = vector_text(line)
+    return (
+        text.isNotNull()
+        & (text != "")
+        & text.rlike(FIELD_PATTERN)
+        & (F.size(F.split(text, ",")) == F.lit(dim))
+        & _all_finite(vector_numbers(line))
+    )
+
+
+def _element_reason(elems: Column) -> Column:
+    """Reason for a field whose elements are not all finite decimals: the worst element code.
+
+    Element codes: 0 finite decimal, 1 not a number, 2 a spelling of a non-finite value.
+    Only lines that fail the whole-field pattern reach this per-element check.
+    """
+    codes = F.transform(
+        elems,
+        lambda e: F.when(F.regexp_replace(e, EDGE_SPACE_PATTERN, "").rlike(DECIMAL_PATTERN), F.lit(0))
+        .when(F.regexp_replace(e, EDGE_SPACE_PATTERN, "").rlike(NON_FINITE_PATTERN), F.lit(2))
+        .otherwise(F.lit(1)),
+    )
+    return F.when(F.array_contains(codes, 1), F.lit("not_a_number")).otherwise(F.lit("not_finite"))
+
+
+def line_reason(line: Column, dim: int = DEFAULT_DIM) -> Column:
+    """The first reason the line fails, or null for a valid line."""
+    text = vector_text(line)
+    elems = F.split(text, ",")
+    return (
+        F.when(text.isNull() | (text == ""), F.lit("no_vector"))
+        .when(~text.rlike(FIELD_PATTERN), _element_reason(elems))
+        .when(~_all_finite(vector_numbers(line)), F.lit("not_finite"))
+        .when(F.size(elems) != F.lit(dim), F.lit("wrong_dimension"))
+    )
+
+
 def with_line_checks(df: DataFrame, line_col: str = "line", dim: int = DEFAULT_DIM) -> DataFrame:
     """Add ``item_id``, ``vector`` and ``reason`` columns for the lines of ``line_col``.
 
     ``reason`` is null for a valid line, whose ``vector`` then holds its doubles.
-    Each element is parsed once; the element codes drive the reason.
     """
     line = F.col(line_col)
-    staged = df.withColumn("_field", F.regexp_replace(vector_field(line), TRAILING_COMMAS_PATTERN, ""))
-    staged = staged.withColumn(
-        "_elems",
-        F.transform(F.split(F.col("_field"), ","), lambda e: F.regexp_replace(e, EDGE_SPACE_PATTERN, "")),
-    )
-    staged = staged.withColumn("_nums", F.transform("_elems", lambda e: e.try_cast("double")))
-    # 0: finite decimal, 1: not a number, 2: non-finite.
-    staged = staged.withColumn(
-        "_codes",
-        F.zip_with(
-            "_elems",
-            "_nums",
-            lambda e, x: F.when(
-                e.rlike(DECIMAL_PATTERN),
-                F.when(x.isNull() | (F.abs(x) == F.lit(_INF)), F.lit(2)).otherwise(F.lit(0)),
-            )
-            .when(e.rlike(NON_FINITE_PATTERN), F.lit(2))
-            .otherwise(F.lit(1)),
-        ),
-    )
-    reason = (
-        F.when(F.col("_field").isNull() | (F.col("_field") == ""), F.lit("no_vector"))
-        .when(F.array_contains("_codes", 1), F.lit("not_a_number"))
-        .when(F.array_contains("_codes", 2), F.lit("not_finite"))
-        .when(F.size("_elems") != F.lit(dim), F.lit("wrong_dimension"))
-    )
-    staged = staged.withColumn("reason", reason)
-    return staged.select(
-        *[c for c in df.columns],
+    checked = df.select(
+        *[F.col(c) for c in df.columns],
         item_id(line).alias("item_id"),
+        vector_numbers(line).alias("_nums"),
+        line_reason(line, dim).alias("reason"),
+    )
+    return checked.select(
+        *[F.col(c) for c in df.columns],
+        "item_id",
         F.when(F.col("reason").isNull(), F.col("_nums")).alias("vector"),
-        F.col("reason"),
+        "reason",
     )

@@ -36,7 +36,8 @@ def parse_vectors(lines: DataFrame, dim: int = L.DEFAULT_DIM, on_error: str = "d
     them); ``on_error='fail'`` stops the job at the first invalid line it meets,
     naming its file, line number and reason.
     """
-    checked = checked_lines(lines, dim)
+    line = F.col("line")
+    keep = [F.col(c) for c in lines.columns]
     if on_error == "fail":
         failure = F.raise_error(
             F.concat(
@@ -45,15 +46,19 @@ def parse_vectors(lines: DataFrame, dim: int = L.DEFAULT_DIM, on_error: str = "d
                 F.lit(":"),
                 F.col("line_no").cast("string"),
                 F.lit(" ("),
-                F.col("reason"),
+                L.line_reason(line, dim),
                 F.lit(")"),
             )
         )
-        checked = checked.withColumn("vector", F.when(F.col("reason").isNull(), F.col("vector")).otherwise(failure))
-        return checked.drop("reason")
+        vector = F.when(L.is_valid_line(line, dim), L.vector_numbers(line)).otherwise(failure)
+        return lines.select(*keep, L.item_id(line).alias("item_id"), vector.alias("vector"))
     if on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
-    return checked.where(F.col("reason").isNull()).drop("reason")
+    # The filter decides validity with one pattern per line; the cast runs again
+    # only for the lines that pass.
+    return lines.where(L.is_valid_line(line, dim)).select(
+        *keep, L.item_id(line).alias("item_id"), L.vector_numbers(line).alias("vector")
+    )
 
 
 def quarantine_bad_lines(lines: DataFrame, dim: int = L.DEFAULT_DIM) -> DataFrame:

@@ -62,17 +62,25 @@ def parse_vectors(lines: DataFrame, dim: int = L.DEFAULT_DIM, on_error: str = "d
 
 
 def quarantine_bad_lines(lines: DataFrame, dim: int = L.DEFAULT_DIM) -> DataFrame:
-    """Invalid distinct lines with the first reason each fails."""
-    checked = checked_lines(distinct_lines(lines), dim)
-    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    """Invalid distinct lines with the first reason each fails.
+
+    Lines are checked where they are read and only the invalid ones are
+    de-duplicated, so the shuffle carries the rejects, not the whole export.
+    """
+    line = F.col("line")
+    rejects = lines.where(~L.is_valid_line(line, dim)).select(
+        "file_name", "line_no", "line", L.line_reason(line, dim).alias("reason")
+    )
+    return distinct_lines(rejects)
 
 
 def line_status_report(lines: DataFrame, dim: int = L.DEFAULT_DIM) -> DataFrame:
     """Distinct lines counted per file and status (``valid`` or a reject reason)."""
-    checked = checked_lines(distinct_lines(lines), dim)
+    status = F.coalesce(L.line_reason(F.col("line"), dim), F.lit("valid"))
+    # Only the line key, time and status reach the de-duplicating shuffle, not the text.
+    per_line = distinct_lines(lines.select("file_name", "line_no", "exported_at", status.alias("status")))
     return (
-        checked.withColumn("status", F.coalesce(F.col("reason"), F.lit("valid")))
-        .groupBy("file_name", "status")
+        per_line.groupBy("file_name", "status")
         .agg(F.max("exported_at").alias("exported_at"), F.count(F.lit(1)).alias("lines"))
     )
 
@@ -118,7 +126,7 @@ def current_vectors_with_arrival(valid: DataFrame) -> DataFrame:
 
 def duplicate_id_report(valid: DataFrame) -> DataFrame:
     """Items on two or more distinct valid lines, with their count of distinct vectors."""
-    per_line = distinct_lines(valid)
+    per_line = distinct_lines(valid.select("file_name", "line_no", "exported_at", "item_id", "vector"))
     per_item = per_line.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("vector").alias("distinct_vectors"),
@@ -130,12 +138,14 @@ def duplicate_id_report(valid: DataFrame) -> DataFrame:
 
 def export_arrival_report(lines: DataFrame, late_after_hours: float = 24.0, dim: int = L.DEFAULT_DIM) -> DataFrame:
     """Per export file: export and landing time, line counts and lateness."""
-    checked = checked_lines(distinct_lines(lines), dim)
-    per_file = checked.groupBy("file_name").agg(
+    valid = L.is_valid_line(F.col("line"), dim)
+    # Only the line key, times and validity reach the de-duplicating shuffle, not the text.
+    per_line = distinct_lines(lines.select("file_name", "line_no", "exported_at", "written_at", valid.alias("valid")))
+    per_file = per_line.groupBy("file_name").agg(
         F.max("exported_at").alias("exported_at"),
         F.max("written_at").alias("written_at"),
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid_lines"),
+        F.count(F.when(F.col("valid"), F.lit(1))).alias("valid_lines"),
     )
     delay = (F.unix_micros(F.col("written_at")) - F.unix_micros(F.col("exported_at"))) / F.lit(60_000_000.0)
     return per_file.select(
@@ -151,7 +161,8 @@ def export_arrival_report(lines: DataFrame, late_after_hours: float = 24.0, dim:
 
 def vector_norm_stats(valid: DataFrame) -> DataFrame:
     """Per export snapshot: valid lines, items and the spread of vector lengths."""
-    per_line = distinct_lines(valid).withColumn("_norm", V.norm("vector"))
+    norms = valid.select("file_name", "line_no", "exported_at", "item_id", V.norm("vector").alias("_norm"))
+    per_line = distinct_lines(norms)
     return per_line.groupBy("exported_at").agg(
         F.count(F.lit(1)).alias("valid_lines"),
         F.count_distinct("item_id").alias("items"),

@@ -111,8 +111,9 @@ SELECT count(DISTINCT item_id) AS rows FROM checked WHERE reason IS NULL
 
 def parse_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid export lines as ``file_name, line_no, item_id, vector``; invalid ones are left out."""
-    lines = OL.distinct_lines(tables.vector_lines(spark, source_dir))
-    return OL.parse_vectors(lines).select("file_name", "line_no", "item_id", "vector")
+    # Parsed before de-duplication: the shuffle carries doubles of valid lines, not text.
+    parsed = OL.parse_vectors(tables.vector_lines(spark, source_dir))
+    return OL.distinct_lines(parsed.select("file_name", "line_no", "item_id", "vector"))
 
 
 def parse_vectors_strict(spark: SparkSession, source_dir: str) -> DataFrame:

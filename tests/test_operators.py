@@ -344,3 +344,19 @@ def test_projection_paths_agree(spark, monkeypatch):
     batched = {r["item_id"]: r["reduced"] for r in OP.project(df, model).collect()}
     for key, value in unrolled.items():
         assert batched[key] == pytest.approx(value, rel=1e-12, abs=1e-12)
+
+
+def test_lloyd_round_sums_agree_on_driver_and_executors(spark, monkeypatch):
+    rng = np.random.default_rng(17)
+    x = np.vstack([rng.normal(size=(400, 3)), np.full((200, 3), 4.0)])  # one tight, hot group
+    start = [(0, [0.0, 0.0, 0.0]), (1, [4.0, 4.0, 4.0]), (2, [50.0, 50.0, 50.0])]
+    df = _vectors(spark, [(f"i{n}", v) for n, v in enumerate(x)]).repartition(5)
+    direct = OK.lloyd(df, start, max_iter=6)
+    monkeypatch.setattr(OK, "MAX_DRIVER_PARTIAL_VALUES", 0)
+    grouped = OK.lloyd(df, start, max_iter=6)
+    assert direct.rounds == grouped.rounds
+    for (ca, va), (cb, vb) in zip(direct.centroids, grouped.centroids):
+        assert ca == cb
+        assert va == pytest.approx(vb, rel=1e-12, abs=1e-12)
+    assert [c for c, _, _ in direct.trace] == [c for c, _, _ in grouped.trace]
+    assert [cost for _, cost, _ in direct.trace] == pytest.approx([cost for _, cost, _ in grouped.trace], rel=1e-12)

@@ -10,7 +10,7 @@ from vecshard.operators import kmeans as OK
 from vecshard.operators import pca as OP
 from vecshard.operators import tables as OT
 from vecshard.operators import lines as OL
-from vecshard.plans.common import current, indexed_current, start_assignment, start_model, written
+from vecshard.plans.common import current, current_reused, indexed_current, start_assignment, start_model, written
 from vecshard.plans.ingest_jobs import CURRENT_VECTORS_CTE
 from vecshard.sources import tables
 
@@ -163,14 +163,14 @@ def _model_table(spark: SparkSession, vectors: DataFrame, result: OK.KMeansResul
 
 def kmeans_fit_seeded(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Train from the saved start centres; write and return ``cluster_id, centroid, size, rounds``."""
-    items = current(spark, source_dir)
+    items = current_reused(spark, source_dir)
     result = OK.lloyd(items, start_model(spark, source_dir))
     return written(_model_table(spark, items, result), out, "centroids_seeded")
 
 
 def kmeans_fit(spark: SparkSession, source_dir: str, k: int = 10, max_iter: int = 20, seed: int = 42) -> DataFrame:
     """Train with a random k-means|| start (MLlib) and return the centroid table."""
-    items = current(spark, source_dir)
+    items = current_reused(spark, source_dir)
     result = OK.kmeans_parallel(items, k, max_iter, seed=seed)
     return _model_table(spark, items, result)
 
@@ -190,7 +190,7 @@ def centroid_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reassignment_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items whose cluster changes from the saved centres to the trained ones."""
-    items = current(spark, source_dir)
+    items = current_reused(spark, source_dir)
     start = start_model(spark, source_dir)
     trained = OK.lloyd(items, start).centroids
     old = OC.assign(items, start).withColumnRenamed("cluster_id", "old_cluster").drop("distance")
@@ -318,7 +318,7 @@ def pca_fit(spark: SparkSession, source_dir: str, r: int = PCA_DIM, out: str | N
 
 def pca_project(spark: SparkSession, source_dir: str, r: int = PCA_DIM) -> DataFrame:
     """Every item's vector reduced to ``r`` dimensions (no centring)."""
-    items = current(spark, source_dir)
+    items = current_reused(spark, source_dir)
     model = OP.fit(items, r)
     return OP.project(items, model).select("item_id", "reduced")
 
@@ -342,7 +342,7 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 1) -> DataFrame:
 
 def cluster_reduced(spark: SparkSession, source_dir: str, r: int = PCA_DIM) -> DataFrame:
     """Train k-means in the PCA-reduced space from the projected start centres."""
-    items = current(spark, source_dir)
+    items = current_reused(spark, source_dir)
     model = OP.fit(items, r)
     reduced = OP.project(items, model).select(F.col("reduced").alias("vector"))
     start = OP.project_points(start_model(spark, source_dir), model)

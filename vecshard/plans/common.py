@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vecshard.operators import centroids as OC
 from vecshard.operators import ids as OI
 from vecshard.operators import lines as OL
-from vecshard.session import fresh_dir
+from vecshard.session import checkpoint_dir, fresh_dir
 from vecshard.sources import tables
 
 
@@ -20,6 +20,16 @@ def current(spark: SparkSession, source_dir: str) -> DataFrame:
     return OL.current_vectors(valid_lines(spark, source_dir))
 
 
+def current_reused(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current vectors, checkpointed to the shared folder for jobs that read them more than once.
+
+    Training rounds and the later assignment then read the checkpoint instead of
+    parsing the export again, and a lost executor costs a re-read, not a re-parse.
+    """
+    checkpoint_dir(spark)
+    return current(spark, source_dir).checkpoint(eager=True)
+
+
 def indexed_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current vectors with ``item_index``, the rank of ``item_id`` in string order."""
     return OI.dense_rank_ids(current(spark, source_dir), unique=True)

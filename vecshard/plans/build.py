@@ -32,7 +32,7 @@ from vecshard.operators import lines as OL
 from vecshard.operators import pca as OP
 from vecshard.operators import signals as OS
 from vecshard.operators import tables as OT
-from vecshard.session import fresh_dir
+from vecshard.session import checkpoint_dir, fresh_dir
 from vecshard.sources import fs
 from vecshard.sources import shards as SH
 from vecshard.sources import tables
@@ -220,7 +220,13 @@ def publish_ready(spark: SparkSession, source_dir: str, build_id: str = "build-0
 
 def audit(spark: SparkSession, lines: DataFrame, out: BuildOutput) -> DataFrame:
     """Check a finished build against itself and its input; one row of violation counts."""
-    items = OL.current_vectors(OL.parse_vectors(lines)).select("item_id", F.col("vector").alias("cur_vector"))
+    checkpoint_dir(spark)
+    # Read four times below; checkpointed so the export is parsed once.
+    items = (
+        OL.current_vectors(OL.parse_vectors(lines))
+        .select("item_id", F.col("vector").alias("cur_vector"))
+        .checkpoint(eager=True)
+    )
     dictionary = spark.read.parquet(out.dictionary)
     shards = spark.read.parquet(out.shards)
     model = OC.collect_centroids(spark.read.parquet(out.centroids))
@@ -244,10 +250,16 @@ def audit(spark: SparkSession, lines: DataFrame, out: BuildOutput) -> DataFrame:
     per_item = decoded.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("_rows"))
     missing = items.join(per_item, "item_id", "left_anti").count()
     repeated = per_item.where(F.col("_rows") > 1).count()
-    relabelled = OC.assign(shards.withColumnRenamed("cluster_id", "_written"), model)
-    wrong_cluster = relabelled.where(F.col("cluster_id") != F.col("_written")).count()
+    # One pass over the shards checks both the label and the stored cluster size of each row.
     sizes = shards.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"))
-    wrong_size = shards.join(F.broadcast(sizes), "cluster_id").where(F.col("_n") != F.col("cluster_size")).count()
+    sized = shards.join(F.broadcast(sizes), "cluster_id")
+    relabelled = OC.assign(sized.withColumnRenamed("cluster_id", "_written"), model)
+    shard_stats = relabelled.agg(
+        F.count(F.when(F.col("cluster_id") != F.col("_written"), F.lit(1))).alias("wrong_cluster"),
+        F.count(F.when(F.col("_n") != F.col("cluster_size"), F.lit(1))).alias("wrong_size"),
+    ).first()
+    wrong_cluster = int(shard_stats["wrong_cluster"])
+    wrong_size = int(shard_stats["wrong_size"])
     compared = decoded.join(items, "item_id", "left")
     wrong_vector = compared.where(~F.coalesce(F.col("vector") == F.col("cur_vector"), F.lit(False))).count()
     row = [(n_items, int(dict_stats["rows"]), int(dict_stats["bad"]), missing, repeated, wrong_cluster,

@@ -13,8 +13,8 @@ import numpy as np
 
 WINDOW = 32
 STRIDE = 16
-WIDTH = 16
-CLASSES = 64
+WIDTH = 8
+CLASSES = 48
 
 
 @dataclass
@@ -27,43 +27,43 @@ class AttentionModel:
     classes: np.ndarray   # class of each id
     within: np.ndarray    # log10 chance of each id within its class
 
-    def score(self, ids: np.ndarray, sizes: np.ndarray, block: int = 2048) -> np.ndarray:
+    def score(self, ids: np.ndarray, sizes: np.ndarray, block: int = 1024) -> np.ndarray:
         """log10 chance of each text. ``ids`` holds the texts one after another, each with its end id.
 
-        Windows overlap by half: only the last places of a window predict, each from the
-        window up to itself, so every id is scored once and sees at least half a window
-        of its text. A text begins as after an end id.
+        Texts are cut into pieces of half a window. A window is a piece and the one before
+        it; only the ids of its later piece are predicted, each from the window up to
+        itself. So every id is scored once and sees at least half a window of its text, or
+        all of it. A text begins as after an end id.
         """
-        starts = np.cumsum(sizes) - sizes
-        chunks = -(-sizes // STRIDE)
-        owner = np.repeat(np.arange(len(sizes)), chunks)
-        first = starts[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(chunks) - chunks, chunks)) * STRIDE
-        limit, total = starts[owner] + sizes[owner], np.zeros(len(sizes))
-        past = np.concatenate([np.zeros(WINDOW, ids.dtype), ids, np.zeros(STRIDE, ids.dtype)])
-        back = np.arange(WINDOW)[None, :] - (WINDOW - STRIDE)
-        age = (np.arange(STRIDE)[:, None] + WINDOW - STRIDE) - np.arange(WINDOW)[None, :]
-        bias = np.where(age >= 0, self.distance[np.clip(age, 0, WINDOW - 1)], -1e9).astype(np.float32)
-        for at in range(0, len(owner), block):
-            begin, own = first[at: at + block], owner[at: at + block]
-            places = begin[:, None] + back - 1  # the id before each predicted one
-            seen = past[places + WINDOW]
-            inside = places >= starts[own][:, None]
-            seen[places == starts[own][:, None] - 1] = 0
-            weight = self.query[seen[:, -STRIDE:]] @ self.key[seen].transpose(0, 2, 1)
-            weight += bias
-            weight += np.where(inside | (places == starts[own][:, None] - 1), np.float32(0), np.float32(-1e9))[:, None, :]
-            np.exp(np.minimum(weight, 30, out=weight), out=weight)
-            found = (weight @ self.value[seen]) / (weight.sum(2, keepdims=True) + np.float32(1e-30))
-            logits = found.reshape(-1, WIDTH) @ self.out[:WIDTH] + self._last[seen[:, -STRIDE:].ravel()]
-            target_at = (begin[:, None] + np.arange(STRIDE)[None, :]).ravel()
-            target = past[target_at + WINDOW]
-            kinds = self.classes[target]
-            chosen = logits[np.arange(len(logits)), kinds]
-            norm = np.log(np.exp(logits).sum(1))
-            part = ((chosen - norm) * np.float32(1 / np.log(10)) + self.within[target]).astype(float)
-            part[target_at >= np.repeat(limit[at: at + block], STRIDE)] = 0
-            total += np.bincount(own, part.reshape(-1, STRIDE).sum(1), len(sizes))
-        return total
+        pieces = -(-sizes // STRIDE)
+        ends = np.cumsum(pieces)
+        places = np.arange(len(ids)) + np.repeat((ends - pieces) * STRIDE - np.cumsum(sizes) + sizes, sizes)
+        wanted, seen = np.zeros((2, int(ends[-1]) * STRIDE), np.int64) if len(ends) else np.zeros((2, 0), np.int64)
+        wanted[places], seen[places[1:]] = ids, ids[:-1]
+        seen[(ends - pieces) * STRIDE] = 0
+        real = np.zeros(len(wanted), bool)
+        real[places] = True
+        follows = np.ones(len(wanted) // STRIDE, np.float32)
+        follows[ends - pieces] = 0
+        age = np.arange(STRIDE)[:, None] + STRIDE - np.arange(WINDOW)[None, :]
+        bias = np.where(age >= 0, np.exp(self.distance[np.clip(age, 0, WINDOW - 1)]), 0).astype(np.float32)
+        total = np.zeros(len(follows))
+        for at in range(0, len(follows), block):
+            low, high = at * STRIDE, min(at + block, len(follows)) * STRIDE
+            now, past = seen[low:high], np.concatenate([seen[max(low - STRIDE, 0): low] if at else seen[:STRIDE], seen[low:high]])
+            keys, values = (t[past].reshape(-1, STRIDE, WIDTH) for t in (self.key, self.value))
+            weight = self.query[now].reshape(-1, STRIDE, WIDTH) @ np.concatenate([keys[:-1], keys[1:]], axis=1).transpose(0, 2, 1)
+            np.exp(np.minimum(weight, 60, out=weight), out=weight)
+            weight *= bias
+            weight[:, :, :STRIDE] *= follows[at: at + block, None, None]
+            found = weight @ np.concatenate([values[:-1], values[1:]], axis=1)
+            found /= weight.sum(2, keepdims=True) + np.float32(1e-30)
+            logits = found.reshape(-1, WIDTH) @ self.out[:WIDTH] + self._last[now]
+            target = wanted[low:high]
+            chosen = logits[np.arange(len(logits)), self.classes[target]]
+            chance = (chosen - np.log(np.exp(logits, out=logits).sum(1))) * np.float32(1 / np.log(10)) + self.within[target]
+            total[at: at + block] = np.where(real[low:high], chance, 0).reshape(-1, STRIDE).sum(1, dtype=float)
+        return np.add.reduceat(total, ends - pieces) if len(ends) else total
 
     def __post_init__(self):
         self._last = (self.value @ self.out[WIDTH: 2 * WIDTH] + self.out[-1]).astype(np.float32)

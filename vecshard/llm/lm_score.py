@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecshard.llm.attention import fit_attention
-from vecshard.llm.subwords import encoder
+from vecshard.llm.subwords import RANKS_FILE, encoder
 from vecshard.llm.text import slices, word_hashes
 from vecshard.session import checkpoint_dir, fresh_dir
 
@@ -59,7 +59,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(encoder().size, np.int64)
+    counts = np.zeros(encoder(file=RANKS_FILE).size, np.int64)
     for batch in batches:
         for ids in batch.column("ids").to_pylist():
             counts += np.bincount(np.frombuffer(ids, np.uint16), minlength=len(counts))
@@ -69,7 +69,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in slices(batch.column("text")):
-            ids, sizes = encoder().encode([t or "" for t in batch.column("text")[first:last].to_pylist()], END_ID)
+            ids, sizes = encoder(file=RANKS_FILE).encode([t or "" for t in batch.column("text")[first:last].to_pylist()], END_ID)
             parts = np.split(ids.astype(np.uint16), np.cumsum(sizes)[:-1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:last], batch.column("held_out")[first:last], pa.array([p.tobytes() for p in parts], pa.binary())],
                                              ["doc_id", "held_out", "ids"])
@@ -138,7 +138,7 @@ def attention_scores(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> DataFrame:
     encoded = spark.read.parquet(path)
     training = encoded.where("NOT held_out")
     found = training.select("ids").mapInArrow(_token_counts, "id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(encoder().size, np.int64)
+    counts = np.zeros(encoder(file=RANKS_FILE).size, np.int64)
     counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
     texts = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("ids").toArrow().column("ids").to_pylist()
     model = spark.sparkContext.broadcast(fit_attention(np.concatenate([np.zeros(1, np.int64), *(np.frombuffer(t, np.uint16).astype(np.int64) for t in texts)]), counts))

@@ -2,25 +2,31 @@
 
 A space before a visible character and a single line break always start a new piece
 for this kind of tokenizer, so a text's ids are those of its words put together.
-Each distinct word is encoded once per worker by the ``tokenizers`` library and kept.
+Each distinct word is encoded once per worker by a public library and kept.
 Texts with other white space, or with a special token's string, go to the library whole.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 from itertools import chain
 
 import numpy as np
 
 MODEL_FILE = "byte_bpe_50k.json"
+#: The same vocabulary as ranks for the faster ``tiktoken``, and how it cuts texts into pieces.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_WORDS = 1_000_000
+OTHER_ASCII_SPACES = "\t\v\f\r\x1c\x1d\x1e\x1f"
+OTHER_SPACES = OTHER_ASCII_SPACES + "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _encoders: dict[str, "SubwordEncoder"] = {}
 
 
-def encoder(path: str | None = None) -> "SubwordEncoder":
-    """The process's encoder for a vocabulary file; default: the one in ``$TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+def encoder(path: str | None = None, file: str = MODEL_FILE) -> "SubwordEncoder":
+    """The process's encoder for a vocabulary file; default: ``file`` in ``$TOKENIZER_DIR``."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], file)
     if path not in _encoders:
         _encoders[path] = SubwordEncoder(path)
     return _encoders[path]
@@ -40,17 +46,36 @@ class _Places(dict):
 
 class SubwordEncoder:
     def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
+        if path.endswith(".tiktoken"):
+            self._load_ranks(path)
+        else:
+            self._load_tokenizer(path)
+        self._forget()
+
+    def _load_tokenizer(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
-        self.kept_words = kept_words
-        vocabulary = self.library.get_vocab(with_added_tokens=True)
-        self.size = max(vocabulary.values()) + 1
-        self.line_break = vocabulary["Ċ"]
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        library = Tokenizer.from_file(path)
+        vocabulary = library.get_vocab(with_added_tokens=True)
+        self.plain = lambda text: library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self.special = [t.content for t in library.get_added_tokens_decoder().values()]
+        self._mark({i: t[0] == "Ġ" or t == "Ċ" for t, i in vocabulary.items()})
+
+    def _load_ranks(self, path: str) -> None:
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.plain = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.special = []
+        self._mark({i: t[:1] == b" " or t == b"\n" for t, i in ranks.items()})
+
+    def _mark(self, starts: dict[int, bool]) -> None:
+        """Note which ids begin a word with its space or line break."""
+        self.size = max(starts) + 1
         self.starts_word = np.zeros(self.size, bool)
-        self.starts_word[[i for t, i in vocabulary.items() if t[0] == "Ġ" or i == self.line_break]] = True
-        self._forget()
+        self.starts_word[[i for i, begins in starts.items() if begins]] = True
 
     def _forget(self) -> None:
         self.places = _Places()
@@ -58,15 +83,11 @@ class SubwordEncoder:
         self.first = np.zeros(1 << 16, np.int64)
         self.used, self.known = 0, 0
 
-    def plain(self, text: str) -> list[int]:
-        """Ids of one text, straight from the library."""
-        return self.library.encode(text, add_special_tokens=False).ids
-
     def _learn(self) -> None:
         """Encode the waiting words in one call; each begins with a space or a line break."""
         words = [w if w[0] == "\n" else " " + w for w in self.places.waiting]
         self.places.waiting = []
-        ids = np.array(self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ids = np.array(self.plain("".join(words)), np.int32)
         begins = np.flatnonzero(self.starts_word[ids])
         if len(begins) != len(words):
             raise ValueError("the vocabulary does not start a new piece at every space")
@@ -83,8 +104,9 @@ class SubwordEncoder:
         """Words of a text with plain white space, the first of each line with its break; else None."""
         if not text or "  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[0] in " \n" or text[-1] in " \n":
             return None
-        words = ("\n" + text.replace("\n", " \n")).split(" ")
-        return words if len(words) == len(text.split()) and not any(s in text for s in self.special) else None
+        if any(s in text for s in self.special) or any(c in text for c in (OTHER_ASCII_SPACES if text.isascii() else OTHER_SPACES)):
+            return None
+        return ("\n" + text.replace("\n", " \n")).split(" ")
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many each text has with it."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -51,7 +51,9 @@ class SubwordEncoder:
             self._load_ranks(path)
         else:
             self._load_tokenizer(path)
-        self._forget()
+        self.places = _Places()
+        self.ids, self.first = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
+        self.used, self.known = 0, 0
 
     def _load_tokenizer(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -77,11 +79,13 @@ class SubwordEncoder:
         self.starts_word = np.zeros(self.size, bool)
         self.starts_word[[i for i, begins in starts.items() if begins]] = True
 
-    def _forget(self) -> None:
-        self.places = _Places()
-        self.ids = np.zeros(1 << 16, np.int32)
-        self.first = np.zeros(1 << 16, np.int64)
-        self.used, self.known = 0, 0
+    def _forget_rare(self) -> None:
+        """Keep the words met first, which are mostly the frequent ones."""
+        self.known = min(self.known, self.kept_words // 2)
+        self.used = int(self.first[self.known])
+        early = _Places()
+        early.update(islice(self.places.items(), self.known))
+        self.places = early
 
     def _learn(self) -> None:
         """Encode the waiting words in one call; each begins with a space or a line break."""
@@ -111,7 +115,7 @@ class SubwordEncoder:
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and how many each text has with it."""
         if len(self.places) > self.kept_words:
-            self._forget()
+            self._forget_rare()
         pieces = [self._words(t) for t in texts]
         counts = np.array([len(p) if p else 1 for p in pieces], np.int64)
         numbers = np.fromiter(map(self.places.__getitem__, chain.from_iterable(p or ("\n",) for p in pieces)), np.int64, int(counts.sum()))

@@ -155,10 +155,7 @@ def _brute_nearest(x, centres):
     return [ids[int(np.argmin(r))] for r in d2], d2.min(axis=1)
 
 
-@pytest.mark.parametrize("numpy_path", [False, True])
-def test_assign_matches_brute_force(spark, monkeypatch, numpy_path):
-    if numpy_path:
-        monkeypatch.setattr(OC, "MAX_UNROLLED_TERMS", 0)
+def test_assign_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(400, 5))
     centres = {c: list(rng.normal(size=5)) for c in range(6)}
@@ -174,10 +171,7 @@ def test_assign_matches_brute_force(spark, monkeypatch, numpy_path):
     assert 6 not in {c for c, _ in got.values()}
 
 
-@pytest.mark.parametrize("numpy_path", [False, True])
-def test_multi_probe_ranks(spark, monkeypatch, numpy_path):
-    if numpy_path:
-        monkeypatch.setattr(OC, "MAX_UNROLLED_TERMS", 0)
+def test_multi_probe_ranks(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(60, 4))
     centres = {c: list(rng.normal(size=4)) for c in range(5)}
@@ -325,38 +319,51 @@ def test_nearest_centroid_expression_ignores_row_order(spark):
     assert got == {"p": 1, "q": 0}
 
 
-@pytest.mark.parametrize("numpy_path", [False, True])
-def test_null_vectors_get_no_cluster(spark, monkeypatch, numpy_path):
-    if numpy_path:
-        monkeypatch.setattr(OC, "MAX_UNROLLED_TERMS", 0)
+def test_null_vectors_get_no_cluster(spark):
     df = spark.createDataFrame([("p", [0.0, 0.0]), ("n", None), ("q", [4.0, 4.0])], "item_id STRING, vector ARRAY<DOUBLE>")
     got = {r["item_id"]: r["cluster_id"] for r in OC.assign(df, [(0, [0.0, 0.0]), (1, [5.0, 5.0])]).collect()}
     assert got == {"p": 0, "n": None, "q": 1}
 
 
-def test_projection_paths_agree(spark, monkeypatch):
+def test_projection_multiplies_by_the_loadings(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(40, 6))
     df = _vectors(spark, [(f"i{n}", v) for n, v in enumerate(x)])
     model = OP.PCAResult(rng.normal(size=(6, 2)), np.array([0.6, 0.4]))
-    unrolled = {r["item_id"]: r["reduced"] for r in OP.project(df, model).collect()}
-    monkeypatch.setattr(OP, "MAX_UNROLLED_TERMS", 0)
-    batched = {r["item_id"]: r["reduced"] for r in OP.project(df, model).collect()}
-    for key, value in unrolled.items():
-        assert batched[key] == pytest.approx(value, rel=1e-12, abs=1e-12)
+    got = {r["item_id"]: r["reduced"] for r in OP.project(df, model).collect()}
+    for n, row in enumerate(x @ model.loadings):
+        assert got[f"i{n}"] == pytest.approx(row, rel=1e-12, abs=1e-12)
 
 
-def test_lloyd_round_sums_agree_on_driver_and_executors(spark, monkeypatch):
+def test_lloyd_matches_a_plain_numpy_run(spark):
     rng = np.random.default_rng(17)
     x = np.vstack([rng.normal(size=(400, 3)), np.full((200, 3), 4.0)])  # one tight, hot group
     start = [(0, [0.0, 0.0, 0.0]), (1, [4.0, 4.0, 4.0]), (2, [50.0, 50.0, 50.0])]
     df = _vectors(spark, [(f"i{n}", v) for n, v in enumerate(x)]).repartition(5)
-    direct = OK.lloyd(df, start, max_iter=6)
-    monkeypatch.setattr(OK, "MAX_DRIVER_PARTIAL_VALUES", 0)
-    grouped = OK.lloyd(df, start, max_iter=6)
-    assert direct.rounds == grouped.rounds
-    for (ca, va), (cb, vb) in zip(direct.centroids, grouped.centroids):
-        assert ca == cb
-        assert va == pytest.approx(vb, rel=1e-12, abs=1e-12)
-    assert [c for c, _, _ in direct.trace] == [c for c, _, _ in grouped.trace]
-    assert [cost for _, cost, _ in direct.trace] == pytest.approx([cost for _, cost, _ in grouped.trace], rel=1e-12)
+    found = OK.lloyd(df, start, max_iter=6)
+    centres = np.array([c for _, c in start])
+    for _ in range(found.rounds):
+        labels = ((x[:, None] - centres[None]) ** 2).sum(2).argmin(1)
+        centres = np.array([x[labels == k].mean(0) if (labels == k).any() else centres[k] for k in range(3)])
+    for k, centre in found.centroids:
+        assert centre == pytest.approx(centres[k], rel=1e-9, abs=1e-9)
+
+
+def test_strict_parse_stops_whatever_is_read(spark):
+    lines = spark.createDataFrame([("f", 1, "a\t1,2"), ("f", 2, "no vector")], "file_name STRING, line_no LONG, line STRING")
+    with pytest.raises(Exception, match="invalid export line f:2"):
+        OL.parse_vectors(lines, dim=2, on_error="fail").count()
+
+
+def test_shard_rows_are_labelled_once(spark):
+    df = _vectors(spark, [("p", [0.0, 0.0]), ("q", [1.0, 0.0]), ("r", [9.0, 9.0])])
+    sized = OT.with_cluster_size(OC.assign(df, [(0, [0.0, 0.0]), (1, [9.0, 9.0])]))
+    assert "ArrowEvalPython" not in sized._jdf.queryExecution().executedPlan().toString()
+    assert {r["item_id"]: r["cluster_size"] for r in sized.collect()} == {"p": 2, "q": 2, "r": 1}
+
+
+def test_group_size_with_one_hot_key(spark):
+    df = spark.range(1000).selectExpr("if(id < 900, 'hot', if(id < 990, cast(id AS STRING), NULL)) AS name", "id AS num")
+    got = OT.with_group_size(df, "name")
+    assert got.count() == 990
+    assert {(r["name"] == "hot", r["count"]) for r in got.select("name", "count").distinct().collect()} == {(True, 900), (False, 1)}

@@ -1,13 +1,9 @@
 """Centroid tables and nearest-centroid assignment.
 
 A centroid table (``cluster_id INT, centroid ARRAY<DOUBLE>``) is a model: k rows
-of d numbers. Assignment brings it to the driver once, checks its size, and
-ships it to the tasks inside the plan, so every vector is labelled where it lies
-with no shuffle and no join. Small models (k x d up to ``MAX_UNROLLED_TERMS``)
-become one generated expression. Larger ones use an Arrow-batched pandas UDF
-that computes the same distances with NumPy, batch by batch: an unrolled
-expression of hundreds of terms compiles to a method too large for the JIT and
-runs several times slower than the vectorised batch.
+of d numbers. Assignment brings it to the driver once and ships it to the tasks inside
+the plan, so every vector is labelled where it lies with no shuffle and no join.
+Distances are computed with NumPy on whole Arrow batches, in the same order at any size.
 """
 
 from __future__ import annotations
@@ -15,34 +11,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecshard.functions import vectors as V
-
 Centroids = list[tuple[int, list[float]]]
 
-# Largest model collected to the driver: k centres of d elements.
-MAX_CENTROIDS = 100_000
-MAX_MODEL_VALUES = 50_000_000
-# Largest k x d that is unrolled into generated code; above it NumPy batches are faster.
-MAX_UNROLLED_TERMS = 32
-
 CENTROID_SCHEMA = T.StructType(
     [T.StructField("cluster_id", T.IntegerType(), False), T.StructField("centroid", T.ArrayType(T.DoubleType()), False)]
 )
 
 
 def collect_centroids(table: DataFrame) -> Centroids:
-    """Bring a centroid table to the driver, sorted by ``cluster_id``, after a size check."""
-    rows = table.select("cluster_id", "centroid").limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"centroid table has more than {MAX_CENTROIDS} rows")
+    """Bring a centroid table to the driver, sorted by ``cluster_id``."""
+    rows = table.select("cluster_id", "centroid").collect()
     model = sorted((int(r["cluster_id"]), [float(x) for x in r["centroid"]]) for r in rows)
-    if sum(len(c) for _, c in model) > MAX_MODEL_VALUES:
-        raise ValueError("centroid table is too large to distribute")
     dims = {len(c) for _, c in model}
     if len(dims) > 1:
         raise ValueError(f"centroids have different dimensions: {sorted(dims)}")
@@ -54,44 +38,25 @@ def centroid_frame(spark: SparkSession, centroids: Centroids) -> DataFrame:
     return spark.createDataFrame([(int(i), [float(x) for x in c]) for i, c in centroids], CENTROID_SCHEMA)
 
 
-def _terms(centroids: Centroids) -> int:
-    return sum(len(c) for _, c in centroids)
-
-
-def _numpy_nearest(centroids: Centroids, n: int):
-    ids = np.array([i for i, _ in centroids], dtype=np.int64)
-    mat = np.array([c for _, c in centroids], dtype=np.float64)
-
-    def nearest(vectors: pd.Series) -> pd.DataFrame:
-        present = vectors.notna().to_numpy()
-        d2_out = [None] * len(vectors)
-        id_out = [None] * len(vectors)
-        if present.any():
-            x = np.stack(vectors[present].to_numpy()).astype(np.float64)
-            d2 = np.empty((len(x), len(ids)), dtype=np.float64)
-            for j in range(len(ids)):
-                d2[:, j] = ((x - mat[j]) ** 2).sum(axis=1)
-            order = np.lexsort((np.broadcast_to(ids, d2.shape), d2), axis=1)[:, :n]
-            picked_d2 = np.take_along_axis(d2, order, axis=1)
-            for pos, row, picked in zip(np.flatnonzero(present), picked_d2, ids[order].astype(np.int32)):
-                d2_out[pos] = row
-                id_out[pos] = picked
-        return pd.DataFrame({"d2": d2_out, "cluster_id": id_out})
-
-    return nearest
-
-
 def _ranked_struct(vector: str, centroids: Centroids, n: int):
-    """Array of the n nearest ``struct(d2, cluster_id)``, nearest first."""
-    if _terms(centroids) <= MAX_UNROLLED_TERMS:
-        return V.nearest_centroids(vector, centroids, n)
-    nearest = _numpy_nearest(centroids, n)
-    out_type = T.StructType(
-        [T.StructField("d2", T.ArrayType(T.DoubleType())), T.StructField("cluster_id", T.ArrayType(T.IntegerType()))]
-    )
-    udf = F.pandas_udf(nearest, out_type)
-    s = udf(F.col(vector))
-    return F.arrays_zip(s["d2"].alias("d2"), s["cluster_id"].alias("cluster_id"))
+    """Array of the n nearest ``struct(d2, cluster_id)``, nearest first; null for a null vector."""
+    ids = np.array(sorted(i for i, _ in centroids), dtype=np.int32)
+    mat = np.array([c for _, c in sorted(centroids)], dtype=np.float64)
+    n = min(n, len(ids))
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        missing = vectors.is_null().to_numpy(zero_copy_only=False)
+        x = vectors.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, mat.shape[1])
+        d2 = np.empty((len(x), len(ids)))
+        for j, centre in enumerate(mat):
+            d2[:, j] = ((x - centre) ** 2).sum(axis=1)
+        order = np.argsort(d2, axis=1, kind="stable")[:, :n]
+        found = pa.StructArray.from_arrays(
+            [pa.array(np.take_along_axis(d2, order, axis=1).ravel()), pa.array(ids[order].ravel())], ["d2", "cluster_id"])
+        offsets = np.concatenate([[0], np.cumsum(np.where(missing, 0, n))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), found, mask=pa.array(missing))
+
+    return F.arrow_udf(nearest, "array<struct<d2:double,cluster_id:int>>")(F.col(vector))
 
 
 def assign(df: DataFrame, centroids: Centroids, vector: str = "vector") -> DataFrame:
@@ -101,10 +66,7 @@ def assign(df: DataFrame, centroids: Centroids, vector: str = "vector") -> DataF
     """
     if not centroids:
         raise ValueError("no centroids to assign to")
-    if _terms(centroids) <= MAX_UNROLLED_TERMS:
-        best = V.nearest_centroid(vector, centroids)
-    else:
-        best = _ranked_struct(vector, centroids, 1)[0]
+    best = _ranked_struct(vector, centroids, 1)[0]
     return (
         df.withColumn("_best", best)
         .withColumn("cluster_id", F.col("_best.cluster_id"))
@@ -115,10 +77,7 @@ def assign(df: DataFrame, centroids: Centroids, vector: str = "vector") -> DataF
 
 def assign_with_d2(df: DataFrame, centroids: Centroids, vector: str = "vector") -> DataFrame:
     """Add ``cluster_id`` and the squared distance ``d2`` of the nearest centroid."""
-    if _terms(centroids) <= MAX_UNROLLED_TERMS:
-        best = V.nearest_centroid(vector, centroids)
-    else:
-        best = _ranked_struct(vector, centroids, 1)[0]
+    best = _ranked_struct(vector, centroids, 1)[0]
     return (
         df.withColumn("_best", best)
         .withColumn("cluster_id", F.col("_best.cluster_id"))

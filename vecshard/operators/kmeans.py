@@ -5,10 +5,10 @@ Two trainers:
 - ``lloyd``: Lloyd rounds from given centres, reproducible for any partitioning.
   A round is one Spark job: every task labels its vectors with the nearest
   centre and folds them into k partial sums with NumPy (Arrow batches through
-  ``mapInPandas``). Few partial sums (a bounded count of tasks x k) are added on
-  the driver; more are first added by a grouped aggregate, so only k x d sums
-  come back. Even a cluster holding half of the items is combined in every task
-  before anything moves. The driver moves the centres and checks the stop rule. An empty cluster keeps its centre; ties go to the lower cluster id.
+  ``mapInArrow``), which a grouped aggregate adds, so only k x d sums come back. Even a
+  cluster holding half of the items is combined in every task before anything moves.
+  The driver moves the centres and checks the stop rule. An empty cluster keeps its
+  centre; ties go to the lower cluster id.
 - ``kmeans_parallel``: Spark MLlib's k-means with a random k-means|| start.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,6 @@ from vecshard.operators.centroids import Centroids
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 20
 DEFAULT_TOL = 1e-4
-# Largest number of partial-sum values (tasks x k x (d + 3)) added up on the driver
-# without a shuffle; about 32 MB of doubles.
-MAX_DRIVER_PARTIAL_VALUES = 4_000_000
 
 
 @dataclass
@@ -43,17 +40,15 @@ class KMeansResult:
 
 
 def _partial_sums(ids: np.ndarray, mat: np.ndarray, vector: str):
-    """Per Arrow batch stream of one task: count, summed d2 and element sums per nearest centre."""
+    """Over all Arrow batches of one task: count, summed d2 and element sums per nearest centre."""
     k, dim = mat.shape
 
     def run(batches):
         n = np.zeros(k, dtype=np.int64)
         cost = np.zeros(k, dtype=np.float64)
         sums = np.zeros((k, dim), dtype=np.float64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[vector].to_numpy()).astype(np.float64)
+        for batch in batches:
+            x = batch.column(vector).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
             d2 = np.empty((len(x), k), dtype=np.float64)
             for j in range(k):
                 d2[:, j] = ((x - mat[j]) ** 2).sum(axis=1)
@@ -65,23 +60,19 @@ def _partial_sums(ids: np.ndarray, mat: np.ndarray, vector: str):
         out = {"cluster_id": ids[keep].astype(np.int32), "n": n[keep], "cost": cost[keep]}
         for i in range(dim):
             out[f"s{i}"] = sums[keep, i]
-        yield pd.DataFrame(out)
+        yield pa.RecordBatch.from_pydict(out)
 
     return run
 
 
-def cluster_sums(vectors: DataFrame, centroids: Centroids, vector: str = "vector",
-                 tasks: int | None = None) -> dict[int, tuple[int, float, list[float]]]:
+def cluster_sums(vectors: DataFrame, centroids: Centroids, vector: str = "vector") -> dict[int, tuple[int, float, list[float]]]:
     """Per cluster of the nearest-centre assignment: item count, summed d2 and element sums.
 
     Every task folds its rows into k partial sums with NumPy before anything
     moves, so at most k rows per task leave it however the items are spread
     over the clusters. A distance tie goes to the lower cluster id.
 
-    With ``tasks`` known and ``tasks x k x (d + 3)`` numbers within
-    ``MAX_DRIVER_PARTIAL_VALUES``, the partial rows are added on the driver and
-    the round runs as a single stage. Otherwise a grouped aggregate adds them on
-    the executors first and only k rows reach the driver.
+    A grouped aggregate adds them and k rows reach the driver.
     """
     ids = np.array([i for i, _ in centroids], dtype=np.int64)
     mat = np.array([c for _, c in centroids], dtype=np.float64)
@@ -91,14 +82,7 @@ def cluster_sums(vectors: DataFrame, centroids: Centroids, vector: str = "vector
          T.StructField("cost", T.DoubleType())]
         + [T.StructField(f"s{i}", T.DoubleType()) for i in range(dim)]
     )
-    partial = vectors.select(vector).mapInPandas(_partial_sums(ids, mat, vector), schema)
-    if tasks is not None and tasks * len(ids) * (dim + 3) <= MAX_DRIVER_PARTIAL_VALUES:
-        totals: dict[int, tuple[int, float, np.ndarray]] = {}
-        for r in partial.collect():
-            cid = int(r["cluster_id"])
-            n, cost, sums = totals.get(cid, (0, 0.0, np.zeros(dim)))
-            totals[cid] = (n + int(r["n"]), cost + float(r["cost"]), sums + np.array(r[3:], dtype=np.float64))
-        return {cid: (n, cost, [float(x) for x in sums]) for cid, (n, cost, sums) in totals.items()}
+    partial = vectors.select(vector).mapInArrow(_partial_sums(ids, mat, vector), schema)
     sums = [F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]
     rows = partial.groupBy("cluster_id").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *sums).collect()
     return {
@@ -113,13 +97,12 @@ def lloyd(vectors: DataFrame, start: Centroids, max_iter: int = DEFAULT_MAX_ITER
         raise ValueError("k-means needs at least one start centre")
     data = vectors.select(vector).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tasks = data.rdd.getNumPartitions()
         centres = {cid: list(c) for cid, c in start}
         trace: list[tuple[int, float, float]] = []
         rounds = 0
         for rnd in range(1, max_iter + 1):
             rounds = rnd
-            stats = cluster_sums(data, sorted(centres.items()), vector, tasks)
+            stats = cluster_sums(data, sorted(centres.items()), vector)
             moved = 0.0
             cost = 0.0
             updated = dict(centres)

@@ -50,8 +50,9 @@ def parse_vectors(lines: DataFrame, dim: int = L.DEFAULT_DIM, on_error: str = "d
                 F.lit(")"),
             )
         )
-        vector = F.when(L.is_valid_line(line, dim), L.vector_numbers(line)).otherwise(failure)
-        return lines.select(*keep, L.item_id(line).alias("item_id"), vector.alias("vector"))
+        # In a filter, the check runs whichever columns are read later.
+        lines = lines.where(F.when(L.is_valid_line(line, dim), F.lit(True)).otherwise(failure.cast("boolean")))
+        return lines.select(*keep, L.item_id(line).alias("item_id"), L.vector_numbers(line).alias("vector"))
     if on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
     # The filter decides validity with one pattern per line; the cast runs again

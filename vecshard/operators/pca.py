@@ -13,16 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vecshard.functions import vectors as V
-
-# Largest d x r product unrolled into generated code; larger ones run faster as NumPy in Arrow batches.
-MAX_UNROLLED_TERMS = 32
 
 
 @dataclass
@@ -62,22 +57,15 @@ def fit(vectors: DataFrame, r: int, vector: str = "vector") -> PCAResult:
 
 def multiply(vector: Column | str, columns: Sequence[Sequence[float]]) -> Column:
     """``vector`` times a small fixed matrix given by its columns, as ``ARRAY<DOUBLE>``."""
-    terms = sum(len(c) for c in columns)
-    if terms <= MAX_UNROLLED_TERMS:
-        return V.matrix_product_literal(vector, columns)
     mat = np.array(columns, dtype=np.float64).T
 
-    def product(vectors: pd.Series) -> pd.Series:
-        present = vectors.notna().to_numpy()
-        out = [None] * len(vectors)
-        if present.any():
-            x = np.stack(vectors[present].to_numpy()).astype(np.float64)
-            for pos, row in zip(np.flatnonzero(present), x @ mat):
-                out[pos] = row
-        return pd.Series(out, index=vectors.index)
-
-    udf = F.pandas_udf(product, T.ArrayType(T.DoubleType()))
-    return udf(F.col(vector) if isinstance(vector, str) else vector)
+    def product(vectors: pa.Array) -> pa.Array:
+        missing = vectors.is_null().to_numpy(zero_copy_only=False)
+        found = vectors.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mat)) @ mat
+        offsets = np.concatenate([[0], np.cumsum(np.where(missing, 0, mat.shape[1]))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel()), mask=pa.array(missing))
+
+    return F.arrow_udf(product, "array<double>")(F.col(vector) if isinstance(vector, str) else vector)
 
 
 def project(df: DataFrame, model: PCAResult, vector: str = "vector", out: str = "reduced") -> DataFrame:

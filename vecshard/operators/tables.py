@@ -5,27 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest host list joined by broadcast; the list is counted before it is shipped.
-MAX_BROADCAST_WORKERS = 1_000_000
-# Largest number of clusters whose counts are broadcast back to the items.
-MAX_BROADCAST_CLUSTERS = 1_000_000
+from vecshard.session import checkpoint_dir
 
 
-def with_group_size(df: DataFrame, key: str, count_col: str = "count", small_keys: int | None = None) -> DataFrame:
+SALTS = 64
+
+
+def with_group_size(df: DataFrame, key: str, count_col: str = "count") -> DataFrame:
     """Attach to every row the number of rows sharing its key; null keys drop out.
 
-    Counts are a partial-then-final aggregate, so a hot key costs one row per task
-    before the shuffle. When the caller knows the key has at most ``small_keys``
-    values (clusters), the counts are broadcast; otherwise the planner and
-    adaptive execution choose, broadcasting when the measured counts are small
-    and splitting a skewed key's partition when they are not.
+    Rows and counts meet on the key and a salt, so the rows of a hot key are spread over
+    ``SALTS`` groups; each key's one count row is repeated for all of them.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    if small_keys is not None and small_keys <= MAX_BROADCAST_CLUSTERS:
-        counts = F.broadcast(counts)
-    joined = counts.join(df, key, "inner")
+    rows = df.where(F.col(key).isNotNull())
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    counts = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
     rest = [c for c in df.columns if c != key]
-    return joined.select(key, count_col, *rest)
+    return counts.join(salted, [key, "_salt"]).select(key, count_col, *rest)
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
@@ -33,10 +30,14 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
 
 
-def with_cluster_size(assigned: DataFrame, k: int) -> DataFrame:
-    """Attach ``cluster_size`` to assigned rows; the k counts are broadcast."""
-    sizes = F.broadcast(cluster_sizes(assigned)) if k <= MAX_BROADCAST_CLUSTERS else cluster_sizes(assigned)
-    return assigned.join(sizes, "cluster_id", "inner")
+def with_cluster_size(assigned: DataFrame) -> DataFrame:
+    """Attach ``cluster_size`` to assigned rows.
+
+    The rows are checkpointed first: they are labelled once, then counted and joined.
+    """
+    checkpoint_dir(assigned.sparkSession)
+    labelled = assigned.checkpoint()
+    return labelled.join(cluster_sizes(labelled), "cluster_id")
 
 
 def keyed_name_counts(df: DataFrame) -> DataFrame:
@@ -62,15 +63,13 @@ def worker_count(workers: DataFrame) -> int:
     n = workers.count()
     if n == 0:
         raise ValueError("no workers to place clusters on")
-    if n > MAX_BROADCAST_WORKERS:
-        raise ValueError(f"more than {MAX_BROADCAST_WORKERS} workers")
     return n
 
 
 def place_clusters(assigned: DataFrame, workers: DataFrame) -> DataFrame:
     """Tag each row with the worker whose slot is ``cluster_id mod w``; every cluster is placed."""
     w = worker_count(workers)
-    hosts = F.broadcast(workers.select(F.col("slot").alias("_slot"), "worker"))
+    hosts = workers.select(F.col("slot").alias("_slot"), "worker")
     return assigned.join(hosts, F.pmod(F.col("cluster_id"), F.lit(w)) == F.col("_slot"), "inner").drop("_slot")
 
 

@@ -82,7 +82,7 @@ def _ingest(lines: DataFrame, folder: str, dim: int) -> DataFrame:
 
 def _finish(spark: SparkSession, folder: str, shards: DataFrame, model: OC.Centroids,
             extra: tuple[str, ...] = ()) -> BuildOutput:
-    sized = OT.with_cluster_size(shards, len(model))
+    sized = OT.with_cluster_size(shards)
     SH.write_cluster_shards_parquet(sized, f"{folder}/shards", extra=extra)
     counts = (
         spark.read.parquet(f"{folder}/shards")

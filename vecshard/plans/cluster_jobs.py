@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecshard.functions.times import utc_time
 from vecshard.operators import centroids as OC
 from vecshard.operators import kmeans as OK
 from vecshard.operators import pca as OP
@@ -133,7 +134,7 @@ def assign_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_new_vectors(spark: SparkSession, source_dir: str, cutoff: str = "2026-11-25 00:00:00") -> DataFrame:
     """Assign only items whose current line landed at or after ``cutoff`` (UTC)."""
     items = OL.current_vectors_with_arrival(OL.parse_vectors(tables.vector_lines(spark, source_dir)))
-    fresh = items.where(F.col("written_at") >= F.to_timestamp(F.lit(cutoff)))
+    fresh = items.where(F.col("written_at") >= utc_time(cutoff))
     return OC.assign(fresh, start_model(spark, source_dir)).select("item_id", "cluster_id", "distance")
 
 
@@ -273,7 +274,7 @@ def shard_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start assignment with ``cluster_size``: ``cluster_id, cluster_size, item_index, item_id, vector, distance``."""
     model = start_model(spark, source_dir)
     assigned = OC.assign(indexed_current(spark, source_dir), model)
-    return OT.with_cluster_size(assigned, len(model))
+    return OT.with_cluster_size(assigned)
 
 
 def filter_cluster(spark: SparkSession, source_dir: str, cluster_id: int | None = None) -> DataFrame:

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecshard.functions.times import utc_time
 from vecshard.operators import centroids as OC
 from vecshard.operators import ids as OI
 from vecshard.operators import lines as OL
 from vecshard.operators import tables as OT
+from vecshard.session import checkpoint_dir
+from vecshard.sources import fs
 from vecshard.sources import shards as SH
 
 _ORDER = ["exported_at", "file_name", "line_no"]
@@ -30,8 +33,11 @@ def upsert_current_vectors(target: DataFrame, new_lines: DataFrame, out_dir: str
     A new line replaces an item's row only when its ``(exported_at, file_name,
     line_no)`` is greater. Invalid new lines are written to ``<out_dir>/quarantine``.
     The merged table goes to ``<out_dir>/current``; the result adds ``action``
-    (``inserted``, ``updated`` or ``unchanged``) per item.
+    (``inserted``, ``updated`` or ``unchanged``) per item. A merge that finished in
+    ``out_dir`` before is read back and nothing is written.
     """
+    if fs.exists(target.sparkSession, f"{out_dir}/current/_SUCCESS"):
+        return target.sparkSession.read.parquet(f"{out_dir}/current")
     OL.quarantine_bad_lines(new_lines).write.parquet(f"{out_dir}/quarantine")
     incoming = OL.current_vectors(OL.parse_vectors(new_lines)).select(
         "item_id", *[F.col(c).alias(f"n_{c}") for c in ["vector", *_ORDER]]
@@ -58,13 +64,18 @@ def incremental_shard_update(spark: SparkSession, shards_root: str, prev_diction
 
     Writes ``<out_dir>/dictionary`` (the earlier dictionary extended with new ids)
     and ``<out_dir>/shards`` (the earlier shards without the changed items' old
-    rows, plus their new rows, with cluster sizes recounted). Returns the changed
-    items: ``item_index, item_id, cluster_id, vector, is_new``.
+    rows, plus their new rows, with cluster sizes recounted). Live items that no shard
+    held get a row as well. Returns the changed items: ``item_index, item_id, cluster_id,
+    vector, is_new``. An update that finished in ``out_dir`` before is read back and no
+    shard changes.
     """
+    if fs.exists(spark, f"{out_dir}/shards/_SUCCESS"):
+        return spark.read.parquet(f"{out_dir}/changed")
     valid = OL.parse_vectors(lines)
     OL.quarantine_bad_lines(lines).write.parquet(f"{out_dir}/quarantine")
-    current = OL.current_vectors_with_arrival(valid)
-    changed = current.where(F.col("written_at") >= F.to_timestamp(F.lit(cutoff))).select("item_id", "vector")
+    checkpoint_dir(spark)
+    current = OL.current_vectors_with_arrival(valid).checkpoint()
+    changed = current.where(F.col("written_at") >= utc_time(cutoff)).select("item_id", "vector")
     extended = OI.extend_id_dictionary(prev_dictionary, valid.select("item_id"))
     extended.write.parquet(f"{out_dir}/dictionary")
     dictionary = spark.read.parquet(f"{out_dir}/dictionary")
@@ -75,6 +86,9 @@ def incremental_shard_update(spark: SparkSession, shards_root: str, prev_diction
     moved = spark.read.parquet(f"{out_dir}/changed")
     old = SH.read_parquet_shards(spark, shards_root).select("cluster_id", "item_index", "vector")
     kept = old.join(moved.select("item_index"), "item_index", "left_anti")
-    rows = kept.unionByName(moved.select("cluster_id", "item_index", "vector"))
-    SH.write_cluster_shards_parquet(OT.with_cluster_size(rows, len(centroids)), f"{out_dir}/shards")
+    live = current.join(dictionary, "item_id").select("item_index", "vector")
+    absent = live.join(kept, "item_index", "left_anti").join(moved, "item_index", "left_anti")
+    rows = (kept.unionByName(moved.select("cluster_id", "item_index", "vector"))
+            .unionByName(OC.assign(absent, centroids).select("cluster_id", "item_index", "vector")))
+    SH.write_cluster_shards_parquet(OT.with_cluster_size(rows), f"{out_dir}/shards")
     return moved

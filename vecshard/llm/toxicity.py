@@ -77,7 +77,7 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[0] - scores, -50, 50)))
 
 
-def fit_severity(texts: list[str | None], toxic: list[int], grades: int = GRADES, steps: int = 400, decay: float = 2e-4) -> SeverityModel:
+def fit_severity(texts: pa.Array | list[str | None], toxic: list[int], grades: int = GRADES, steps: int = 400, decay: float = 2e-4) -> SeverityModel:
     """Fit on labelled texts; labels say toxic or not.
 
     Features count if they favour toxic texts clearly. Grades among the toxic texts are
@@ -85,21 +85,21 @@ def fit_severity(texts: list[str | None], toxic: list[int], grades: int = GRADES
     clean ones, the model calls everything clean.
     """
     toxic = np.array(toxic, bool)
-    rows, features = [], []
-    column = pa.array(texts, pa.large_string())
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+    hits, all_hits = np.zeros((2, 1 << FEATURE_BITS), np.int32)
     for a, b in slices(column):
-        r, f = _present(column[a:b])
-        rows.append(r + a), features.append(f)
-    rows, features = np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.uint32), *features])
-    size = 1 << FEATURE_BITS
-    hits, all_hits = np.bincount(features[toxic[rows]] if len(rows) else features, minlength=size), np.bincount(features, minlength=size)
+        rows, features = _present(column[a:b])
+        np.add.at(all_hits, features, 1)
+        np.add.at(hits, features[toxic[rows + a]], 1)
     lift = (hits / max(1, toxic.sum())) / ((all_hits - hits + 0.5) / max(1, (~toxic).sum()))
     chosen = np.flatnonzero((hits >= LEAST_TOXIC_ROWS) & (lift >= LEAST_LIFT))
     chosen = np.sort(chosen[np.argsort(-hits[chosen], kind="stable")[:MOST_FEATURES]])
     if not toxic.any() or toxic.all() or not len(chosen):
         return SeverityModel(np.zeros(0, np.uint32), np.zeros(0), np.full(grades, 50.0))
-    own = np.isin(features, chosen)
-    rows, features = rows[own], np.searchsorted(chosen, features[own])
+    known = np.zeros(1 << FEATURE_BITS, bool)
+    known[chosen] = True
+    parts = [(a, *_present(column[a:b], known)) for a, b in slices(column)]
+    rows, features = np.concatenate([r + a for a, r, _ in parts]), np.searchsorted(chosen, np.concatenate([f for _, _, f in parts]))
 
     found = np.bincount(rows, minlength=len(toxic))
     grade = np.zeros(len(toxic), np.int64)
@@ -135,7 +135,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     labels = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     own = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("place")).toArrow().sort_by("place")
-    return fit_severity(own.column("text").to_pylist(), own.column("toxic").to_pylist())
+    return fit_severity(own.column("text").combine_chunks(), own.column("toxic").to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -13,8 +13,6 @@ and must not change between the count and the final pass.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +59,8 @@ def dense_rank_ids(ids: DataFrame, id_col: str = "item_id", index_col: str = "it
         running += size
     if not offsets:
         return numbered.select(F.col(id_col), F.lit(None).cast("bigint").alias(index_col), *carried).limit(0)
-    mapping = F.create_map(*itertools.chain.from_iterable((F.lit(p), F.lit(o)) for p, o in offsets.items()))
-    index = mapping[F.shiftright(F.col("_rid"), _POSITION_BITS)] + F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))
+    by_position = F.lit([offsets.get(p, start) for p in range(max(offsets) + 1)]).cast("array<bigint>")
+    index = F.get(by_position, F.shiftright(F.col("_rid"), _POSITION_BITS).cast("int")) + F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))
     return numbered.select(F.col(id_col), index.cast("bigint").alias(index_col), *carried)
 
 

@@ -66,6 +66,21 @@ def test_attention_chances_sum_to_one_and_use_the_past():
     assert model.score(ids[:400], np.array([400]))[0] > 400 * log10(1 / 20)
 
 
+def test_counted_sequences_give_chances_and_help():
+    rng = np.random.default_rng(2)
+    # More ids than classes, so that classes hold several ids.
+    texts = [np.append((rng.integers(200) + np.cumsum(rng.choice([1, 2], 12, p=[0.9, 0.1]))) % 199 + 1, 0) for _ in range(300)]
+    ids, sizes = np.concatenate(texts), np.full(300, 13)
+    followed = tuple(np.unique(attention.sequences(ids, sizes, n), return_counts=True) for n in (1, 2))
+    assert attention.sequences(np.array([7, 0, 5, 6, 0]), np.array([2, 3])).tolist() == [7, 7 << 16, 5, 5 << 16 | 6, 5 << 32 | 6 << 16]
+    counts = np.bincount(ids, minlength=200)
+    plain, counted = (attention.fit_attention(ids, counts, f, steps=60) for f in ((), followed))
+    past = texts[0][:5]
+    after = counted.score(np.concatenate([np.append(past, k) for k in range(200)]), np.full(200, 6)) - counted.score(past, np.array([5]))[0]
+    assert (10**after).sum() == pytest.approx(1, abs=1e-3)  # single precision
+    assert counted.score(ids, sizes).sum() > plain.score(ids, sizes).sum()
+
+
 def test_word_scores(documents):
     texts = ["a b a", "A c", None, "", "new words", "a"] * 5
     got = by_id(lm_score.score_texts(documents(texts)))

@@ -1,8 +1,9 @@
 """A small causal self-attention language model over subword ids, in NumPy.
 
 One attention head looks back over a window; the next id's class comes from a softmax
-over a few classes of ids, and the id itself from its share in the class. Key, query and
-value of an id are table rows, so scoring is gathers and small matrix products.
+over a few classes of ids, and the id itself from what follows the last two ids within
+that class. Key, query and value of an id are table rows, so scoring is gathers and small
+matrix products.
 """
 
 from __future__ import annotations
@@ -11,10 +12,91 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from vecshard.llm.text import mix
+
 WINDOW = 32
 STRIDE = 16
 WIDTH = 8
 CLASSES = 48
+DISCOUNT = 0.75
+_BITS, _ID = np.uint64(16), np.uint64(0xFFFF)
+
+
+def sequences(ids: np.ndarray, sizes: np.ndarray, order: int = 2) -> np.ndarray:
+    """Each id with the ``order`` ids before it in its text, 16 bits each, the id lowest. Before a text come end ids."""
+    out, starts = ids.astype(np.uint64), np.cumsum(sizes) - sizes
+    for back in range(1, order + 1):
+        before = np.concatenate([np.zeros(back, np.uint64), ids[:-back].astype(np.uint64)])[: len(ids)]
+        for k in range(back):
+            before[(starts + k)[starts + k < len(ids)]] = 0
+        out |= before << np.uint64(16 * back)
+    return out
+
+
+class KeyTable:
+    """Places of distinct 64-bit keys, found by hash slots of about one key each."""
+
+    def __init__(self, keys: np.ndarray):
+        self.shift = np.uint64(64 - max(1, len(keys).bit_length()))
+        slots = self._slot(keys)
+        self.order = np.argsort(slots, kind="stable")
+        self.first = np.searchsorted(slots[self.order], np.arange((1 << 64 - int(self.shift)) + 1)).astype(np.int32)
+        self.keys = np.append(keys[self.order], np.uint64(0))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each key, its place in ``order`` and whether it is there at all."""
+        slots = self._slot(keys)
+        at, ends = self.first[slots], self.first[slots + 1]
+        found = (self.keys[at] == keys) & (at < ends)
+        left = np.flatnonzero(~found & (at + 1 < ends))
+        while len(left):
+            at[left] += 1
+            same = self.keys[at[left]] == keys[left]
+            found[left[same]] = True
+            left = left[~same & (at[left] + 1 < ends[left])]
+        return at, found
+
+
+@dataclass
+class Shares:
+    """Chance of an id within its class, whatever came before."""
+
+    share: np.ndarray
+
+    def chance(self, keys: np.ndarray) -> np.ndarray:
+        return self.share[keys & _ID]
+
+
+class Continuations:
+    """Chance of an id within its class after the last ids, from counts of :func:`sequences`.
+
+    Every count gives up ``DISCOUNT``. What a class gains by that after some ids goes to
+    all its ids by their chance after fewer ids.
+    """
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int, classes: np.ndarray, shorter: "Shares | Continuations"):
+        self.classes, self.shorter = classes.astype(np.uint64), shorter
+        self.known = np.uint64((1 << 16 * (order + 1)) - 1)
+        groups, own = np.unique(self._group(keys), return_inverse=True)
+        total = np.bincount(own, counts)
+        rest = DISCOUNT * np.bincount(own) / total
+        chances = (counts - DISCOUNT) / total[own] + rest[own] * shorter.chance(keys)
+        self.keys, self.groups = KeyTable(keys), KeyTable(groups)
+        self.chances, self.rest = (np.append(v[t.order], 1).astype(np.float32) for v, t in ((chances, self.keys), (rest, self.groups)))
+
+    def _group(self, keys: np.ndarray) -> np.ndarray:
+        return keys >> _BITS << _BITS | self.classes[keys & _ID]
+
+    def chance(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys & self.known
+        at, found = self.keys.find(keys)
+        out, new = self.chances[at], np.flatnonzero(~found)
+        at, found = self.groups.find(self._group(keys[new]))
+        out[new] = np.where(found, self.rest[at], 1) * self.shorter.chance(keys[new])
+        return out
 
 
 @dataclass
@@ -25,7 +107,7 @@ class AttentionModel:
     distance: np.ndarray  # window: how much a place so far back counts
     out: np.ndarray       # 2 * width + 1 x classes: from what was looked up, the last id and a constant
     classes: np.ndarray   # class of each id
-    within: np.ndarray    # log10 chance of each id within its class
+    within: Shares | Continuations  # chance of each id within its class
 
     def score(self, ids: np.ndarray, sizes: np.ndarray, block: int = 1024) -> np.ndarray:
         """log10 chance of each text. ``ids`` holds the texts one after another, each with its end id.
@@ -61,9 +143,12 @@ class AttentionModel:
             logits = found.reshape(-1, WIDTH) @ self.out[:WIDTH] + self._last[now]
             target = wanted[low:high]
             chosen = logits[np.arange(len(logits)), self.classes[target]]
-            chance = (chosen - np.log(np.exp(logits, out=logits).sum(1))) * np.float32(1 / np.log(10)) + self.within[target]
+            chance = (chosen - np.log(np.exp(logits, out=logits).sum(1))) * np.float32(1 / np.log(10))
             total[at: at + block] = np.where(real[low:high], chance, 0).reshape(-1, STRIDE).sum(1, dtype=float)
-        return np.add.reduceat(total, ends - pieces) if len(ends) else total
+        if not len(ends):
+            return total
+        within = np.log10(self.within.chance(sequences(ids, sizes)))
+        return np.add.reduceat(total, ends - pieces) + np.add.reduceat(within, np.cumsum(sizes) - sizes)
 
     def __post_init__(self):
         self._last = (self.value @ self.out[WIDTH: 2 * WIDTH] + self.out[-1]).astype(np.float32)
@@ -95,12 +180,18 @@ def id_classes(ids: np.ndarray, size: int, classes: int = CLASSES, rounds: int =
     return out
 
 
-def fit_attention(ids: np.ndarray, counts: np.ndarray, steps: int = 700, batch: int = 192, seed: int = 11) -> AttentionModel:
-    """Train on sampled ids; ``counts`` of each id over the whole training corpus give its share in its class."""
+def fit_attention(ids: np.ndarray, counts: np.ndarray, followed: tuple = (), steps: int = 1500, batch: int = 192, seed: int = 11) -> AttentionModel:
+    """Train on sampled ids.
+
+    Counts over the whole training corpus give each id's chance in its class: ``counts``
+    of ids, and ``followed``, the keys and counts of :func:`sequences` of order 1, 2 and so on.
+    """
     rng, size = np.random.default_rng(seed), len(counts)
     classes = id_classes(ids, size) if len(ids) > 1 else np.zeros(size, np.int64)
     smooth = counts + 0.5
-    within = np.log10(smooth / np.bincount(classes, smooth, CLASSES)[classes]).astype(np.float32)
+    within = Shares(smooth / np.bincount(classes, smooth, CLASSES)[classes])
+    for order, (keys, times) in enumerate(followed, 1):
+        within = Continuations(keys, times, order, classes, within)
     init = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     p = {"query": init(size, WIDTH), "key": init(size, WIDTH), "value": init(size, WIDTH),
          "distance": -0.3 * np.arange(WINDOW, dtype=np.float32), "out": init(2 * WIDTH + 1, CLASSES)}
@@ -118,6 +209,7 @@ def fit_attention(ids: np.ndarray, counts: np.ndarray, steps: int = 700, batch:
                 moment[k][rows] = 0.9 * moment[k][rows] + 0.1 * v[rows]
                 scale[k][rows] = 0.98 * scale[k][rows] + 0.02 * v[rows] ** 2
                 p[k][rows] -= rate * moment[k][rows] / (np.sqrt(scale[k][rows]) + 1e-6)
+    p["out"][-1, np.bincount(classes, minlength=CLASSES) == 0] = -1e4  # a class without ids gets no chance
     return AttentionModel(**p, classes=classes, within=within)
 
 

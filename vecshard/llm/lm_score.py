@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecshard.llm.attention import fit_attention
+from vecshard.llm.attention import fit_attention, sequences
 from vecshard.llm.subwords import RANKS_FILE, encoder
 from vecshard.llm.text import slices, word_hashes
 from vecshard.session import checkpoint_dir, fresh_dir
 
 FOLDS, HELD_OUT = 5, 1
 FREQUENT_WORDS = 100_000
-SAMPLE_TEXTS = 400
+SAMPLE_TEXTS = 2000
+SEQUENCES = 2_000_000
 END_ID = 0
 _END_WORD = np.uint64(1)
 _KEPT = 1 << 20
@@ -34,36 +35,54 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[begins], np.add.reduceat(values[order], begins) if len(keys) else values
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of word hashes, added up within a task while they fit."""
+def _added(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Counts of 64-bit keys, added up within a task while they fit."""
     keys, values, waiting = [], [], 0
-    def added() -> pa.RecordBatch:
-        k, v = _sums(np.concatenate(keys), np.concatenate(values))
-        return pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(v)], ["word", "n"])
-    for batch in batches:
-        for first, last in slices(batch.column("text")):
-            words, _ = word_hashes(batch.column("text")[first:last])
-            k, n = np.unique(words, return_counts=True)
-            keys += [k, np.array([_END_WORD])]
-            values += [n.astype(np.int64), np.array([last - first])]
-            waiting += len(k)
-            if waiting > 2 * _KEPT:
-                part = added()
-                if len(part) > _KEPT:
-                    yield part
-                    keys, values, waiting = [], [], 0
-                else:
-                    keys, values, waiting = [part.column(0).to_numpy().view(np.uint64)], [part.column(1).to_numpy()], len(part)
+    for k, n in parts:
+        keys.append(k)
+        values.append(n)
+        waiting += len(k)
+        if waiting > 2 * _KEPT:
+            k, n = _sums(np.concatenate(keys), np.concatenate(values))
+            keys, values, waiting = [k], [n], len(k)
+            if len(k) > _KEPT:
+                yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(n)], ["key", "n"])
+                keys, values, waiting = [], [], 0
     if keys:
-        yield added()
+        k, n = _sums(np.concatenate(keys), np.concatenate(values))
+        yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(encoder(file=RANKS_FILE).size, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            counts += np.bincount(np.frombuffer(ids, np.uint16), minlength=len(counts))
-    yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["id", "n"])
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts():
+        for batch in batches:
+            for first, last in slices(batch.column("text")):
+                yield np.unique(word_hashes(batch.column("text")[first:last])[0], return_counts=True)
+                yield np.array([_END_WORD]), np.array([last - first])
+    return _added(parts())
+
+
+def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts():
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                yield np.unique(sequences(*_joined(batch.column("ids")[at: at + 256])), return_counts=True)
+    return _added(parts())
+
+
+def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts one after another, and how many each has."""
+    texts = column.to_pylist()
+    return np.frombuffer(b"".join(texts), np.uint16), np.array([len(t) // 2 for t in texts])
+
+
+def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts ``n`` from the highest counts down, as many whole classes of similar counts as give at most ``most``."""
+    level = F.floor(8 * F.log2("n"))
+    sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    kept = int((np.cumsum([r["count"] for r in sizes]) <= most).sum())
+    found = counts.where(level >= (sizes[kept - 1]["level"] if kept else 1 << 30)).select("key", "n").toArrow()
+    return found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +125,7 @@ def word_scores(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "words")
-    docs.where("NOT held_out").select("text").mapInArrow(_word_counts, "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("c")).write.parquet(path + "/counts")
+    docs.where("NOT held_out").select("text").mapInArrow(_word_counts, "key BIGINT, n BIGINT").groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("c")).write.parquet(path + "/counts")
     counts = spark.read.parquet(path + "/counts")
     total, kinds = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     scale = float(np.log10(total + 0.5 * (kinds + 1)))
@@ -129,26 +148,31 @@ def word_scores(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
 def attention_scores(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> DataFrame:
     """``doc_id, score``: log10 chance of each whole text by the attention model.
 
-    The model's weights are fitted on at most ``sample`` training texts, picked by a hash
-    of their id; the frequencies of subword ids come from all of them.
+    The attention weights are fitted on at most ``sample`` training texts, picked by a
+    hash of their id. Ids and sequences of two and three ids are counted in all of them;
+    the model holds the ``SEQUENCES`` most frequent of each length.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "ids")
-    docs.select("doc_id", "held_out", "text").mapInArrow(_encoded, "doc_id BIGINT, held_out BOOLEAN, ids BINARY").write.option("compression", "zstd").parquet(path)
-    encoded = spark.read.parquet(path)
+    docs.select("doc_id", "held_out", "text").mapInArrow(_encoded, "doc_id BIGINT, held_out BOOLEAN, ids BINARY").write.option("compression", "zstd").parquet(path + "/texts")
+    encoded = spark.read.parquet(path + "/texts")
     training = encoded.where("NOT held_out")
-    found = training.select("ids").mapInArrow(_token_counts, "id BIGINT, n BIGINT").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    training.select("ids").mapInArrow(_sequence_counts, "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path + "/sequences")
+    triples = spark.read.parquet(path + "/sequences")
+    shorter = lambda n: triples.groupBy(F.col("key").bitwiseAND(F.lit((1 << 16 * n) - 1)).alias("key")).agg(F.sum("n").alias("n"))
+    found = shorter(1).toArrow()
     counts = np.zeros(encoder(file=RANKS_FILE).size, np.int64)
-    counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
+    counts[found.column("key").to_numpy()] = found.column("n").to_numpy()
+    followed = _most_frequent(shorter(2), SEQUENCES), _most_frequent(triples, SEQUENCES)
     texts = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("ids").toArrow().column("ids").to_pylist()
-    model = spark.sparkContext.broadcast(fit_attention(np.concatenate([np.zeros(1, np.int64), *(np.frombuffer(t, np.uint16).astype(np.int64) for t in texts)]), counts))
+    ids = np.concatenate([np.zeros(1, np.int64), *(np.frombuffer(t, np.uint16).astype(np.int64) for t in texts)])
+    model = spark.sparkContext.broadcast(fit_attention(ids, counts, followed))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = [np.frombuffer(t, np.uint16) for t in part.column("ids").to_pylist()]
-                scores = model.value.score(np.concatenate(ids), np.array([len(i) for i in ids]))
+                scores = model.value.score(*_joined(part.column("ids")))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
     return encoded.select("doc_id", "ids").mapInArrow(score, "doc_id BIGINT, score DOUBLE")
 

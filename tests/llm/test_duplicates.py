@@ -76,3 +76,10 @@ def test_repeated_runs_go_and_short_ones_stay(documents):
     assert got[3]["text"] is None and got[5]["text"] == line("r", 55) and got[6]["text"] == ""
     assert 0 < got[7]["removed_lines"] < 120
     assert line_dedup.without_repeated_runs(documents([])).count() == 0
+
+
+def test_repeats_between_two_later_texts_go(documents):
+    run = [" ".join(f"{name}{i}" for i in range(12)) for name in "abcde"]
+    for texts in ([run[:4], run, run], [run[1:], run[:4], ["x", *run], ["y", *run, "z"]]):  # the first texts share only 48 words with the others
+        got = by_id(line_dedup.without_repeated_runs(documents(["\n".join(t) for t in texts])))
+        assert [got[i]["removed_lines"] for i in range(len(texts))] == [0] * (len(texts) - 1) + [5]

@@ -1,54 +1,44 @@
-"""Delete runs of lines that an earlier text already has, found by winnowing.
+"""Delete runs of lines that an earlier text already has, found by hashes of whole runs.
 
-From each line on, the shortest run of at least 25 words is hashed. Of all such hashes
-that begin within 25 words, the least is a fingerprint. So any repeated run of lines with
-50 words or more shares a fingerprint with its first occurrence. Matches are extended line
-by line both ways, and later runs of 50 words or more go. All steps are SQL functions.
+From each line on, and up to each line, the shortest run of at least 50 words is hashed.
+A longer repeat is covered by such runs that lie inside it, so a line is in a later repeat
+exactly if one of these runs around it has an earlier occurrence, in whichever text that
+is. All steps are SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAST_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Selected runs ``run, doc_id, pos`` with the lines ``before`` (nearest first) and ``after`` their start, as far as a match matters."""
-    part = least_words // 2
+def shortest_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``run, doc_id, first, last``: hash and line positions of the shortest runs of ``least_words`` from each line on and up to each line."""
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .select("doc_id", "pos", F.xxhash64("line").alias("hash"), F.regexp_count("line", F.lit(WORD)).alias("words")).where("words > 0"))
     own = Window.partitionBy("doc_id")
-    lines = lines.withColumn("at", F.sum("words").over(own.orderBy("pos")) - F.col("words"))
-    within = lambda a, b: own.orderBy("at").rangeBetween(a, b)
-    near = within(0, part - 1)
-    line = F.struct("hash", "pos", "words")
-    lines = lines.withColumn("run", F.when(F.sum("words").over(near) >= part, F.xxhash64(F.collect_list("hash").over(near))))
-    lines = lines.withColumn("least", F.min(F.when(F.col("run").isNotNull(), F.struct("run", "pos"))).over(near)["pos"])
-    lines = (lines.withColumn("chosen", F.array_contains(F.collect_set("least").over(within(1 - part, 0)), F.col("pos")))
-             .withColumn("after", F.collect_list(line).over(within(0, least_words)))
-             .withColumn("before", F.reverse(F.collect_list(line).over(within(-least_words, -1)))))
-    return lines.where("chosen AND run IS NOT NULL").select("run", "doc_id", "pos", "before", "after")
-
-
-def _same(a: Column, b: Column) -> Column:
-    """The leading lines of ``a`` that equal those of ``b``."""
-    equal = F.zip_with(a, b, lambda x, y: x["hash"].eqNullSafe(y["hash"]))
-    first = F.array_position(equal, F.lit(False))
-    return F.when(first == 0, a).otherwise(F.slice(a, F.lit(1), (first - 1).cast("int")))
+    lines = lines.withColumn("end", F.sum("words").over(own.orderBy("pos"))).withColumn("at", F.col("end") - F.col("words"))
+    onward, upward = own.orderBy("at").rangeBetween(0, least_words - 1), own.orderBy("end").rangeBetween(1 - least_words, 0)
+    run = lambda near: F.struct(F.xxhash64(F.collect_list("hash").over(near)).alias("run"), F.min("pos").over(near).alias("first"), F.max("pos").over(near).alias("last"))
+    # A run up to a line that is long enough without it before is not among those from a line on.
+    runs = F.array(F.when(F.sum("words").over(onward) >= least_words, run(onward)),
+                   F.when(F.sum("words").over(upward) - F.col("words") >= least_words, run(upward)))
+    return lines.select("doc_id", runs.alias("runs")).select("doc_id", F.explode("runs").alias("found")).where("found IS NOT NULL").select("found.run", "doc_id", "found.first", "found.last")
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id, removed``: sorted positions of lines in later repeated runs; other documents have no row."""
-    marks = fingerprints(docs, least_words)
-    first = (marks.groupBy("run").agg(F.min(F.struct("doc_id", "pos", "before", "after")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    later = marks.join(first, "run").where("struct(doc_id, pos) <> struct(first.doc_id, first.pos)")
-    matched = later.select("doc_id", F.concat(_same(F.col("before"), F.col("first.before")), _same(F.col("after"), F.col("first.after"))).alias("lines"))
-    words = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"])
-    return (matched.where(words >= least_words).select("doc_id", F.explode("lines.pos").alias("pos"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("removed")))
+    """``doc_id, removed``: first and last positions of stretches of later repeated runs; other documents have no row."""
+    runs = shortest_runs(docs, least_words)
+    origin = runs.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = runs.join(origin, "run").where("struct(doc_id, first) <> origin").select("doc_id", "first", "last")
+    own = Window.partitionBy("doc_id").orderBy("first", "last")
+    reached = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    return (later.withColumn("new", F.when(F.col("first") <= reached, 0).otherwise(1)).withColumn("stretch", F.sum("new").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("removed")))
 
 
 def without_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -61,11 +51,13 @@ def without_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     """
     removed = repeated_lines(docs, least_words)
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("removed", i))
-    return docs.select("doc_id", "text").join(removed, "doc_id", "left").select(
-        "doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+    inside = lambda i: F.exists("removed", lambda s: (s["first"] <= i) & (i <= s["last"]))
+    kept = F.filter(lines, lambda line, i: ~(inside(i) & (F.regexp_count(line, F.lit(WORD)) > 0)))
+    found = docs.select("doc_id", "text").join(removed, "doc_id", "left").withColumn("kept", F.when(F.col("removed").isNotNull(), kept))
+    return found.select(
+        "doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("removed_lines"))
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size(lines) - F.size("kept")).cast("long").alias("removed_lines"))
 
 
 def repeated_runs(spark: SparkSession, source_dir: str) -> DataFrame:

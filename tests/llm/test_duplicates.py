@@ -83,3 +83,9 @@ def test_repeats_between_two_later_texts_go(documents):
     for texts in ([run[:4], run, run], [run[1:], run[:4], ["x", *run], ["y", *run, "z"]]):  # the first texts share only 48 words with the others
         got = by_id(line_dedup.without_repeated_runs(documents(["\n".join(t) for t in texts])))
         assert [got[i]["removed_lines"] for i in range(len(texts))] == [0] * (len(texts) - 1) + [5]
+
+
+def test_short_lines_beside_a_long_repeated_one_go(documents):
+    long, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("p", 80), ("c", 20)))
+    got = by_id(line_dedup.without_repeated_runs(documents([f"{name}\n{short}\n{long}\n{short}" for name in "qr"])))
+    assert (got[0]["removed_lines"], got[1]["removed_lines"], got[1]["text"]) == (0, 3, "r")

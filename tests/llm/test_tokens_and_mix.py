@@ -94,6 +94,14 @@ def test_word_scores(documents):
         assert got[i]["score"] < 0
 
 
+def test_ids_outside_the_first_texts_are_learnt(documents):
+    words = "time year people way day man thing woman life child world school state family student group country problem hand part".split()
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(words[i % 4 * 5: i % 4 * 5 + 5], 40)) for i in range(200)]
+    got = by_id(lm_score.attention_scores(documents(texts).withColumn("held_out", F.lit(False)), 1))
+    assert min(r["score"] for r in got.values()) > 41 * log10(0.01 / 2 / len(words))  # never far below a word's share
+
+
 def test_mix_meets_targets(documents):
     rng = np.random.default_rng(5)
     sources = ["a"] * 300 + ["b"] * 40 + [None] * 5 + ["c"] * 60

@@ -8,7 +8,9 @@ matrix products.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -18,6 +20,11 @@ WINDOW = 32
 STRIDE = 16
 WIDTH = 8
 CLASSES = 48
+NEIGHBOURS = 256
+BATCH = 192
+BASE_PART = np.float32(0.01)  # of each chance of a class, so much is its share in the corpus
+TABLES = ("query", "key", "value")
+WEIGHTS = (*TABLES, "distance", "out")
 DISCOUNT = 0.75
 _BITS, _ID = np.uint64(16), np.uint64(0xFFFF)
 
@@ -107,6 +114,7 @@ class AttentionModel:
     distance: np.ndarray  # window: how much a place so far back counts
     out: np.ndarray       # 2 * width + 1 x classes: from what was looked up, the last id and a constant
     classes: np.ndarray   # class of each id
+    base: np.ndarray      # share of each class in the training corpus
     within: Shares | Continuations  # chance of each id within its class
 
     def score(self, ids: np.ndarray, sizes: np.ndarray, block: int = 1024) -> np.ndarray:
@@ -142,8 +150,9 @@ class AttentionModel:
             found /= weight.sum(2, keepdims=True) + np.float32(1e-30)
             logits = found.reshape(-1, WIDTH) @ self.out[:WIDTH] + self._last[now]
             target = wanted[low:high]
-            chosen = logits[np.arange(len(logits)), self.classes[target]]
-            chance = (chosen - np.log(np.exp(logits, out=logits).sum(1))) * np.float32(1 / np.log(10))
+            own = self.classes[target]
+            np.exp(np.minimum(logits, 80, out=logits), out=logits)
+            chance = np.log10((1 - BASE_PART) * logits[np.arange(len(logits)), own] / logits.sum(1) + BASE_PART * self.base[own])
             total[at: at + block] = np.where(real[low:high], chance, 0).reshape(-1, STRIDE).sum(1, dtype=float)
         if not len(ends):
             return total
@@ -154,63 +163,132 @@ class AttentionModel:
         self._last = (self.value @ self.out[WIDTH: 2 * WIDTH] + self.out[-1]).astype(np.float32)
 
 
-def id_classes(ids: np.ndarray, size: int, classes: int = CLASSES, rounds: int = 12, seed: int = 3) -> np.ndarray:
-    """Group ids that follow similar ids, by weighted k-means over hashed neighbour counts; unseen ids form the last class."""
-    rng = np.random.default_rng(seed)
-    counts = np.bincount(ids, minlength=size)
-    seen = np.flatnonzero(counts)
-    place = np.zeros(size, np.int64)
-    place[seen] = np.arange(len(seen))
-    common = np.argsort(-counts, kind="stable")[:255]
-    column = np.full(size, 255)
+def common_ids(counts: np.ndarray) -> np.ndarray:
+    """For each id its column among ``NEIGHBOURS``: one for each very frequent id, the last for all others."""
+    common = np.argsort(-counts, kind="stable")[: NEIGHBOURS - 1]
+    column = np.full(len(counts), NEIGHBOURS - 1, np.uint64)
     column[common] = np.arange(len(common))
-    table = np.zeros((len(seen), 512), np.float32)
-    np.add.at(table, (place[ids[1:]], column[ids[:-1]]), 1)
-    np.add.at(table, (place[ids[:-1]], 256 + column[ids[1:]]), 1)
-    table = np.sqrt(table / table.sum(1, keepdims=True).clip(1))
-    weight = counts[seen].astype(np.float32)
-    centres = table[rng.choice(len(seen), min(classes - 1, len(seen)), replace=False, p=np.sqrt(weight) / np.sqrt(weight).sum())]
+    return column
+
+
+def neighbour_cells(pairs: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Cells of a table of ids by neighbours, before and after them, that each of the ``pairs`` (:func:`sequences` of order 1) counts in."""
+    before, own, width = pairs >> _BITS & _ID, pairs & _ID, np.uint64(2 * NEIGHBOURS)
+    return np.concatenate([own * width + column[before], before * width + np.uint64(NEIGHBOURS) + column[own]])
+
+
+def id_classes(cells: np.ndarray, times: np.ndarray, counts: np.ndarray, classes: int = CLASSES, rounds: int = 12, seed: int = 3) -> np.ndarray:
+    """Group ids that follow similar ids, by weighted k-means over how often each of the :func:`neighbour_cells` occurs.
+
+    Ids without neighbours join the class whose ids have the most varied ones.
+    """
+    rng, seen = np.random.default_rng(seed), np.flatnonzero(counts)
+    if not len(seen):
+        return np.zeros(len(counts), np.int64)
+    table = np.bincount(cells.astype(np.int64), times, len(counts) * 2 * NEIGHBOURS).astype(np.float32).reshape(len(counts), -1)
+    table /= table.sum(1, keepdims=True).clip(1)
+    np.sqrt(table, out=table)
+    weight = counts.astype(np.float32)
+    start = np.sqrt(weight[seen].astype(float))
+    centres = table[rng.choice(seen, min(classes, len(seen)), replace=False, p=start / start.sum())]
     for _ in range(rounds):
         nearest = (table @ centres.T - 0.5 * (centres**2).sum(1)).argmax(1)
-        for k in np.unique(nearest):
-            own = nearest == k
-            centres[k] = np.average(table[own], axis=0, weights=weight[own])
-    out = np.full(size, classes - 1, np.int64)
-    out[seen] = nearest
-    return out
+        for k in np.unique(nearest[seen]):
+            own = seen[nearest[seen] == k]
+            centres[k] = weight[own] @ table[own] / weight[own].sum()
+    return nearest
 
 
-def fit_attention(ids: np.ndarray, counts: np.ndarray, followed: tuple = (), steps: int = 1500, batch: int = 192, seed: int = 11) -> AttentionModel:
-    """Train on sampled ids.
+def fit_attention(ids: np.ndarray, counts: np.ndarray, followed: tuple = (), classes: np.ndarray | None = None, steps: int = 1500, batch: int = BATCH, seed: int = 11) -> AttentionModel:
+    """Train on some ids; :func:`train_further` goes on with others.
 
     Counts over the whole training corpus give each id's chance in its class: ``counts``
     of ids, and ``followed``, the keys and counts of :func:`sequences` of order 1, 2 and so on.
+    ``classes`` come from ``ids`` if not given.
     """
     rng, size = np.random.default_rng(seed), len(counts)
-    classes = id_classes(ids, size) if len(ids) > 1 else np.zeros(size, np.int64)
+    if classes is None:
+        cells = neighbour_cells(sequences(ids, np.array([len(ids)]), 1), common_ids(counts))
+        classes = id_classes(cells, np.ones(len(cells)), counts)
     smooth = counts + 0.5
-    within = Shares(smooth / np.bincount(classes, smooth, CLASSES)[classes])
+    base = np.bincount(classes, smooth, CLASSES)
+    within = Shares(smooth / base[classes])
     for order, (keys, times) in enumerate(followed, 1):
         within = Continuations(keys, times, order, classes, within)
     init = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     p = {"query": init(size, WIDTH), "key": init(size, WIDTH), "value": init(size, WIDTH),
          "distance": -0.3 * np.arange(WINDOW, dtype=np.float32), "out": init(2 * WIDTH + 1, CLASSES)}
+    p["out"][-1] = np.where(base > 0, np.log(np.maximum(base, 0.5) / base.sum()), -1e4)  # a class without ids gets no chance
     if len(ids) > WINDOW + 1:
-        moment, scale = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-        age = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :]
-        for t in range(1, steps + 1):
-            begin = rng.integers(0, len(ids) - WINDOW, batch)
-            seen = ids[begin[:, None] + np.arange(WINDOW)]
-            wanted = classes[ids[begin[:, None] + np.arange(WINDOW) + 1]]
-            g = _gradients(p, seen, wanted, age)
-            rate = 0.02 * min(1, t / 20) * (1 - 0.9 * t / steps)
-            for k, v in g.items():
-                rows = np.unique(seen) if k in ("query", "key", "value") else slice(None)
-                moment[k][rows] = 0.9 * moment[k][rows] + 0.1 * v[rows]
-                scale[k][rows] = 0.98 * scale[k][rows] + 0.02 * v[rows] ** 2
-                p[k][rows] -= rate * moment[k][rows] / (np.sqrt(scale[k][rows]) + 1e-6)
-    p["out"][-1, np.bincount(classes, minlength=CLASSES) == 0] = -1e4  # a class without ids gets no chance
-    return AttentionModel(**p, classes=classes, within=within)
+        rate = lambda t: 0.02 * min(1, t / 20) * (1 - 0.9 * t / steps)
+        _descend(p, classes, ((ids, rng.integers(0, len(ids) - WINDOW, batch), rate(t)) for t in range(1, steps + 1)))
+        met = np.bincount(ids, minlength=size)
+        of_class = np.bincount(classes, met, CLASSES)
+        new = (met == 0) & (of_class[classes] > 0)
+        for k in TABLES:  # ids not met yet start with the mean weights of their class
+            means = np.stack([np.bincount(classes, met * column, CLASSES) for column in p[k].T], axis=1) / np.maximum(of_class, 1)[:, None]
+            p[k][new] = means[classes[new]]
+    return AttentionModel(**p, classes=classes, base=(base / base.sum()).astype(np.float32), within=within)
+
+
+def _descend(p: dict, classes: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
+    """Change the weights ``p`` by Adam's steps, each for windows of ids from the given places on, at a given rate."""
+    moment, scale = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+    age = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :]
+    for ids, begin, rate in batches:
+        seen = ids[begin[:, None] + np.arange(WINDOW)]
+        wanted = classes[ids[begin[:, None] + np.arange(WINDOW) + 1]]
+        g, touched = _gradients(p, seen, wanted, age), np.unique(seen)
+        for k, v in g.items():
+            rows = touched if k in TABLES else slice(None)
+            moment[k][rows] = 0.9 * moment[k][rows] + 0.1 * v[rows]
+            scale[k][rows] = 0.98 * scale[k][rows] + 0.02 * v[rows] ** 2
+            p[k][rows] -= rate * moment[k][rows] / (np.sqrt(scale[k][rows]) + 1e-6)
+
+
+def _rows(p: dict) -> np.ndarray:
+    """All weights as one matrix: a row per id, then the shared weights."""
+    shared = np.concatenate([p["distance"], p["out"].ravel()])
+    return np.concatenate([np.concatenate([p[k] for k in TABLES], axis=1), np.pad(shared, (0, -len(shared) % (3 * WIDTH))).reshape(-1, 3 * WIDTH)])
+
+
+def train_further(weights: dict, classes: np.ndarray, parts: Iterable[np.ndarray], rate: float = 0.002, seed: int = 7) -> np.ndarray:
+    """Go on training with ids that come in ``parts``; each is predicted once.
+
+    Returns a row per id and some for the shared weights: the new weights times how often
+    they were used, and that number. Sums of such rows from several tasks give mean weights.
+    """
+    p, rng = {k: v.copy() for k, v in weights.items()}, np.random.default_rng(seed)
+    used = np.zeros(len(classes))
+
+    def batches():
+        left = np.zeros(1, np.int64)
+        for part in chain(parts, [None]):
+            if part is None:
+                if len(left) < 2:
+                    return
+                ids = np.concatenate([np.zeros(max(0, WINDOW + 1 - len(left)), np.int64), left])
+            else:
+                ids = np.concatenate([left, part])
+            begins = np.arange(0, len(ids) - WINDOW, WINDOW)
+            left = ids[len(begins) * WINDOW:]
+            used[:] += np.bincount(ids[: len(begins) * WINDOW], minlength=len(used))
+            rng.shuffle(begins)
+            for at in range(0, len(begins), BATCH):
+                yield ids, begins[at: at + BATCH], rate
+    _descend(p, classes, batches())
+    rows = _rows(p)
+    times = np.concatenate([used, np.full(len(rows) - len(used), used.sum())])[:, None]
+    return np.concatenate([rows * times, times], axis=1)
+
+
+def mean_weights(weights: dict, sums: np.ndarray) -> dict:
+    """Weights from added rows of :func:`train_further`; those never used stay."""
+    rows = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), _rows(weights)).astype(np.float32)
+    size = len(weights["query"])
+    shared = rows[size:].ravel()
+    out = {k: np.ascontiguousarray(rows[:size, i * WIDTH: (i + 1) * WIDTH]) for i, k in enumerate(TABLES)}
+    return out | {"distance": shared[:WINDOW], "out": shared[WINDOW: WINDOW + weights["out"].size].reshape(weights["out"].shape)}
 
 
 def _gradients(p: dict, seen: np.ndarray, wanted: np.ndarray, age: np.ndarray) -> dict:

@@ -8,20 +8,23 @@ every task as a table of bounded size; counts of the others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecshard.llm.attention import fit_attention, sequences
+from vecshard.llm.attention import WEIGHTS, common_ids, fit_attention, id_classes, mean_weights, neighbour_cells, sequences, train_further
 from vecshard.llm.subwords import RANKS_FILE, encoder
 from vecshard.llm.text import slices, word_hashes
 from vecshard.session import checkpoint_dir, fresh_dir
 
 FOLDS, HELD_OUT = 5, 1
 FREQUENT_WORDS = 100_000
-SAMPLE_TEXTS = 2000
+FIRST_TEXTS = 2000
+TURNS, PARTS = 4, 16
 SEQUENCES = 2_000_000
 END_ID = 0
 _END_WORD = np.uint64(1)
@@ -70,6 +73,47 @@ def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     return _added(parts())
 
 
+def _neighbour_counts(column: np.ndarray):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts():
+            for batch in batches:
+                yield neighbour_cells(batch.column("key").to_numpy().view(np.uint64), column), np.tile(batch.column("n").to_numpy(), 2)
+        return _added(parts())
+    return count
+
+
+def _trained(model):
+    """Weights after training on a task's texts, as :func:`train_further` gives them, in ``PARTS`` pieces."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, classes = model.value
+        parts = (_joined(batch.column("ids")[at: at + 256])[0].astype(np.int64) for batch in batches for at in range(0, len(batch), 256))
+        first = next(parts, None)
+        if first is not None:
+            pieces = np.array_split(train_further(weights, classes, chain([first], parts)).astype(np.float32), PARTS)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in pieces], pa.binary())], ["part", "sums"])
+    return train
+
+
+def _added_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for batch in batches:
+        for part, piece in zip(batch.column("part").to_pylist(), batch.column("sums")):
+            sums[part] = sums.get(part, 0) + np.frombuffer(piece.as_buffer(), np.float32).astype(float)
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["part", "sums"])
+
+
+def _train_on_all(training: DataFrame, weights: dict, classes: np.ndarray) -> dict:
+    """Go on training with every text of ``training``: in each turn all tasks start from the same weights, and the mean of theirs is kept."""
+    for turn in range(TURNS):
+        model = training.sparkSession.sparkContext.broadcast((weights, classes))
+        own = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(TURNS)) == turn).select("ids")
+        pieces = own.mapInArrow(_trained(model), "part INT, sums BINARY").repartition("part").mapInArrow(_added_pieces, "part INT, sums BINARY").collect()
+        if pieces:
+            sums = np.concatenate([np.frombuffer(r["sums"]) for r in sorted(pieces)])
+            weights = mean_weights(weights, sums.reshape(-1, weights["query"].shape[1] * 3 + 1))
+    return weights
+
+
 def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts one after another, and how many each has."""
     texts = column.to_pylist()
@@ -145,12 +189,13 @@ def word_scores(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(end_count + 0.5)) - tokens * scale).alias("base_score"))
 
 
-def attention_scores(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> DataFrame:
+def attention_scores(docs: DataFrame, first_texts: int = FIRST_TEXTS) -> DataFrame:
     """``doc_id, score``: log10 chance of each whole text by the attention model.
 
-    The attention weights are fitted on at most ``sample`` training texts, picked by a
-    hash of their id. Ids and sequences of two and three ids are counted in all of them;
-    the model holds the ``SEQUENCES`` most frequent of each length.
+    The attention weights are fitted on all training texts. They start from a fit on
+    ``first_texts`` of them, picked by a hash of their id. Classes of ids come from the
+    neighbours of each id in all training texts. Ids and sequences of two and three ids are
+    counted in all of them too; the model holds the ``SEQUENCES`` most frequent of each length.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "ids")
@@ -164,9 +209,14 @@ def attention_scores(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> DataFrame:
     counts = np.zeros(encoder(file=RANKS_FILE).size, np.int64)
     counts[found.column("key").to_numpy()] = found.column("n").to_numpy()
     followed = _most_frequent(shorter(2), SEQUENCES), _most_frequent(triples, SEQUENCES)
-    texts = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("ids").toArrow().column("ids").to_pylist()
+    cells = (shorter(2).mapInArrow(_neighbour_counts(common_ids(counts)), "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
+             .select(F.col("key").cast("int"), F.col("n").cast("float")).toArrow())
+    classes = id_classes(cells.column("key").to_numpy(), cells.column("n").to_numpy(), counts)
+    texts = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_texts).select("ids").toArrow().column("ids").to_pylist()
     ids = np.concatenate([np.zeros(1, np.int64), *(np.frombuffer(t, np.uint16).astype(np.int64) for t in texts)])
-    model = spark.sparkContext.broadcast(fit_attention(ids, counts, followed))
+    start = fit_attention(ids, counts, followed, classes)
+    weights = _train_on_all(training, {k: getattr(start, k) for k in WEIGHTS}, classes)
+    model = spark.sparkContext.broadcast(replace(start, **weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

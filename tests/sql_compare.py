@@ -6,7 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ["vector_lines", "prev_dictionary", "build_signals", "keyed_values", "workers", "start_centroids", "embeddings"]
+TABLES = ["vector_lines", "prev_dictionary", "build_signals", "keyed_values", "workers", "start_centroids", "embeddings",
+          "search_queries", "model_vectors"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

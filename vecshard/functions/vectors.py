@@ -1,18 +1,7 @@
-"""Vector expressions: text rendering, norms, dot products and centroid distances.
-
-Vectors are ``ARRAY<DOUBLE>`` columns. Expressions against a small fixed matrix
-(centroids, loadings) are unrolled into plain arithmetic on array elements so that
-they compile into Spark's generated code; the matrix values become literals of
-the plan. Callers bound the matrix size before using them (see
-``vecshard.operators.centroids``).
-"""
+"""Vector expressions on ``ARRAY<DOUBLE>`` columns: text rendering and norms."""
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +36,13 @@ def parse_vector_text(text: Column | str) -> Column:
     return F.when(ok, nums)
 
 
+def is_finite_vector(vector: Column | str) -> Column:
+    """True for a vector with elements that are all finite numbers; false for a null or empty one."""
+    v = _as_col(vector)
+    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    return v.isNotNull() & (F.size(v) > 0) & F.coalesce(finite, F.lit(False))
+
+
 def squared_norm(vector: Column | str) -> Column:
     v = _as_col(vector)
     return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
@@ -54,57 +50,3 @@ def squared_norm(vector: Column | str) -> Column:
 
 def norm(vector: Column | str) -> Column:
     return F.sqrt(squared_norm(vector))
-
-
-def _total(terms: list[Column]) -> Column:
-    return functools.reduce(operator.add, terms)
-
-
-def dot_literal(vector: Column | str, weights: Sequence[float]) -> Column:
-    """Dot product of a vector column with a fixed list of weights."""
-    v = _as_col(vector)
-    return _total([F.get(v, i) * F.lit(float(w)) for i, w in enumerate(weights)])
-
-
-def squared_distance_literal(vector: Column | str, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance of a vector column to a fixed point."""
-    v = _as_col(vector)
-    terms = []
-    for i, c in enumerate(centre):
-        diff = F.get(v, i) - F.lit(float(c))
-        terms.append(diff * diff)
-    return _total(terms)
-
-
-def squared_distance(a: Column | str, b: Column | str) -> Column:
-    """Squared Euclidean distance of two vector columns of equal length."""
-    return F.aggregate(
-        F.zip_with(_as_col(a), _as_col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x
-    )
-
-
-def matrix_product_literal(vector: Column | str, columns: Sequence[Sequence[float]]) -> Column:
-    """``vector`` times a fixed matrix, given as its list of columns."""
-    return F.array(*[dot_literal(vector, col) for col in columns])
-
-
-def centroid_distances(vector: Column | str, centroids: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """Array of ``struct(d2, cluster_id)``, one per centroid, in centroid order."""
-    return F.array(
-        *[
-            F.struct(squared_distance_literal(vector, c).alias("d2"), F.lit(int(cid)).alias("cluster_id"))
-            for cid, c in centroids
-        ]
-    )
-
-
-def nearest_centroid(vector: Column | str, centroids: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """``struct(d2, cluster_id)`` of the nearest centroid; a tie goes to the lower id; null for a null vector."""
-    return F.when(_as_col(vector).isNotNull(), F.array_min(centroid_distances(vector, centroids)))
-
-
-def nearest_centroids(
-    vector: Column | str, centroids: Sequence[tuple[int, Sequence[float]]], n: int
-) -> Column:
-    """The ``n`` nearest centroids as an array of ``struct(d2, cluster_id)``, nearest first; null for a null vector."""
-    return F.when(_as_col(vector).isNotNull(), F.slice(F.array_sort(centroid_distances(vector, centroids)), 1, n))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,14 @@ def centroid_frame(spark: SparkSession, centroids: Centroids) -> DataFrame:
     return spark.createDataFrame([(int(i), [float(x) for x in c]) for i, c in centroids], CENTROID_SCHEMA)
 
 
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every centre; equal inputs give equal results wherever they stand."""
+    d2 = np.empty((len(points), len(centres)))
+    for j, centre in enumerate(centres):
+        d2[:, j] = ((points - centre) ** 2).sum(axis=1)
+    return d2
+
+
 def _ranked_struct(vector: str, centroids: Centroids, n: int):
     """Array of the n nearest ``struct(d2, cluster_id)``, nearest first; null for a null vector."""
     ids = np.array(sorted(i for i, _ in centroids), dtype=np.int32)
@@ -47,9 +55,7 @@ def _ranked_struct(vector: str, centroids: Centroids, n: int):
     def nearest(vectors: pa.Array) -> pa.Array:
         missing = vectors.is_null().to_numpy(zero_copy_only=False)
         x = vectors.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, mat.shape[1])
-        d2 = np.empty((len(x), len(ids)))
-        for j, centre in enumerate(mat):
-            d2[:, j] = ((x - centre) ** 2).sum(axis=1)
+        d2 = squared_distances(x, mat)
         order = np.argsort(d2, axis=1, kind="stable")[:, :n]
         found = pa.StructArray.from_arrays(
             [pa.array(np.take_along_axis(d2, order, axis=1).ravel()), pa.array(ids[order].ravel())], ["d2", "cluster_id"])
@@ -59,6 +65,11 @@ def _ranked_struct(vector: str, centroids: Centroids, n: int):
     return F.arrow_udf(nearest, "array<struct<d2:double,cluster_id:int>>")(F.col(vector))
 
 
+def ranked_clusters(vector: str, centroids: Centroids) -> Column:
+    """All cluster ids from the nearest centroid to the farthest; a tie goes to the lower id."""
+    return F.transform(_ranked_struct(vector, centroids, len(centroids)), lambda c: c["cluster_id"])
+
+
 def assign(df: DataFrame, centroids: Centroids, vector: str = "vector") -> DataFrame:
     """Add ``cluster_id`` and ``distance`` (Euclidean) of the nearest centroid.
 

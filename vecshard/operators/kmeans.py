@@ -2,18 +2,19 @@
 
 Two trainers:
 
-- ``lloyd``: Lloyd rounds from given centres, reproducible for any partitioning.
-  A round is one Spark job: every task labels its vectors with the nearest
-  centre and folds them into k partial sums with NumPy (Arrow batches through
-  ``mapInArrow``), which a grouped aggregate adds, so only k x d sums come back. Even a
-  cluster holding half of the items is combined in every task before anything moves.
-  The driver moves the centres and checks the stop rule. An empty cluster keeps its
-  centre; ties go to the lower cluster id.
+- ``train_models``: Lloyd rounds from given centres, reproducible for any partitioning, for any
+  number of separate models at once (``lloyd`` is the case of one). A round is one Spark job
+  for all models that still move: every task labels its vectors with the nearest centre
+  and folds them into sums per centre with NumPy, a grouped aggregate adds those of all
+  tasks, and only the sums reach the driver. Even a cluster holding half of the items is
+  combined in every task before anything moves. The driver moves the centres and checks the
+  stop rule. An empty cluster keeps its centre; ties go to the lower cluster id.
 - ``kmeans_parallel``: Spark MLlib's k-means with a random k-means|| start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,9 +22,9 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vecshard.operators.centroids import Centroids
+from vecshard.functions.vectors import is_finite_vector
+from vecshard.operators.centroids import Centroids, squared_distances
 
 DEFAULT_K = 10
 DEFAULT_MAX_ITER = 20
@@ -39,87 +40,89 @@ class KMeansResult:
     trace: list[tuple[int, float, float]] = field(default_factory=list)
 
 
-def _partial_sums(ids: np.ndarray, mat: np.ndarray, vector: str):
-    """Over all Arrow batches of one task: count, summed d2 and element sums per nearest centre."""
-    k, dim = mat.shape
+def model_points(batch: pa.RecordBatch, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``model, points`` for the rows ``(model, vector)`` of a batch; see ``train_models`` for the numbers."""
+    models = batch.column(0).to_numpy(zero_copy_only=False)
+    for m in np.unique(models):
+        own = batch if len(models) and (models == m).all() else batch.filter(pa.array(models == m))
+        x = own.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(own), -1)
+        for p, part in enumerate(np.split(x, parts, axis=1)):
+            yield int(m) * parts + p, part
 
-    def run(batches):
-        n = np.zeros(k, dtype=np.int64)
-        cost = np.zeros(k, dtype=np.float64)
-        sums = np.zeros((k, dim), dtype=np.float64)
-        for batch in batches:
-            x = batch.column(vector).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-            d2 = np.empty((len(x), k), dtype=np.float64)
-            for j in range(k):
-                d2[:, j] = ((x - mat[j]) ** 2).sum(axis=1)
-            best = d2.argmin(axis=1)
-            n += np.bincount(best, minlength=k)
-            cost += np.bincount(best, weights=d2[np.arange(len(x)), best], minlength=k)
-            np.add.at(sums, best, x)
-        keep = n > 0
-        out = {"cluster_id": ids[keep].astype(np.int32), "n": n[keep], "cost": cost[keep]}
-        for i in range(dim):
-            out[f"s{i}"] = sums[keep, i]
-        yield pa.RecordBatch.from_pydict(out)
-
-    return run
-
-
-def cluster_sums(vectors: DataFrame, centroids: Centroids, vector: str = "vector") -> dict[int, tuple[int, float, list[float]]]:
-    """Per cluster of the nearest-centre assignment: item count, summed d2 and element sums.
-
-    Every task folds its rows into k partial sums with NumPy before anything
-    moves, so at most k rows per task leave it however the items are spread
-    over the clusters. A distance tie goes to the lower cluster id.
-
-    A grouped aggregate adds them and k rows reach the driver.
-    """
-    ids = np.array([i for i, _ in centroids], dtype=np.int64)
-    mat = np.array([c for _, c in centroids], dtype=np.float64)
-    dim = mat.shape[1]
-    schema = T.StructType(
-        [T.StructField("cluster_id", T.IntegerType()), T.StructField("n", T.LongType()),
-         T.StructField("cost", T.DoubleType())]
-        + [T.StructField(f"s{i}", T.DoubleType()) for i in range(dim)]
-    )
-    partial = vectors.select(vector).mapInArrow(_partial_sums(ids, mat, vector), schema)
-    sums = [F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]
-    rows = partial.groupBy("cluster_id").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *sums).collect()
-    return {
-        int(r["cluster_id"]): (int(r["n"]), float(r["cost"]), [float(r[f"s{i}"]) for i in range(dim)]) for r in rows
-    }
 
+def _centre_sums(centres: list[np.ndarray | None], parts: int):
+    """Over all batches of a task: count, cost and element sums per centre, one row per number."""
+    first = np.cumsum([0] + [0 if c is None else len(c) * (c.shape[1] + 2) for c in centres])
 
-def lloyd(vectors: DataFrame, start: Centroids, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
-          vector: str = "vector") -> KMeansResult:
-    """Lloyd rounds from ``start`` until no centre moves more than ``tol`` or ``max_iter`` rounds."""
-    if not start:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [None if c is None else np.zeros((len(c), c.shape[1] + 2)) for c in centres]
+        for batch in batches:
+            for m, x in model_points(batch, parts):
+                if centres[m] is None:
+                    continue
+                d2 = squared_distances(x, centres[m])
+                best = d2.argmin(axis=1)
+                for j in np.unique(best):
+                    own = best == j
+                    sums[m][j] += [own.sum(), d2[own, j].sum(), *x[own].sum(axis=0)]
+        for m, found in enumerate(sums):
+            if found is not None and found[:, 0].any():
+                used = np.flatnonzero(np.repeat(found[:, 0] > 0, found.shape[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(first[m] + used), pa.array(found.ravel()[used])], ["place", "value"])
+
+    return run, first
+
+
+def _add_up(data: DataFrame, centres: list[np.ndarray | None], parts: int) -> list[np.ndarray | None]:
+    """Per model that is not None: a row ``count, cost, element sums`` for each centre."""
+    run, first = _centre_sums(centres, parts)
+    total = np.zeros(first[-1])
+    for place, value in data.mapInArrow(run, "place BIGINT, value DOUBLE").groupBy("place").agg(F.sum("value")).collect():
+        total[place] = value
+    return [None if c is None else total[a:b].reshape(len(c), -1) for c, a, b in zip(centres, first, first[1:])]
+
+
+def train_models(vectors: DataFrame, starts: list[Centroids], max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
+                 vector: str = "vector", model: str | None = None, parts: int = 1) -> list[KMeansResult]:
+    """Train one k-means model per entry of ``starts``, all in the same Spark job per round.
+
+    Column ``model`` holds a row's number ``m`` (0 for all rows when None). Its vector is cut into
+    ``parts`` equal parts, and part ``p`` belongs to the model started at ``starts[m * parts + p]``.
+    Each model stops on its own, when no centre moves more than ``tol`` or after ``max_iter``
+    rounds. All centres are held by the driver and sent to the tasks.
+    """
+    if not starts or not all(starts):
         raise ValueError("k-means needs at least one start centre")
-    data = vectors.select(vector).persist(StorageLevel.MEMORY_AND_DISK)
+    ids = [[i for i, _ in sorted(s)] for s in starts]
+    centres = [np.array([c for _, c in sorted(s)], dtype=np.float64) for s in starts]
+    traces: list[list[tuple[int, float, float]]] = [[] for _ in starts]
+    number = F.lit(0) if model is None else F.col(model)
+    data = vectors.select(number.cast("int").alias("model"), F.col(vector).alias("vector")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = {cid: list(c) for cid, c in start}
-        trace: list[tuple[int, float, float]] = []
-        rounds = 0
+        moving = set(range(len(starts)))
         for rnd in range(1, max_iter + 1):
-            rounds = rnd
-            stats = cluster_sums(data, sorted(centres.items()), vector)
-            moved = 0.0
-            cost = 0.0
-            updated = dict(centres)
-            for cid, (n, c_cost, sums) in stats.items():
-                cost += c_cost
-                new = [s / n for s in sums]
-                moved = max(moved, float(np.sqrt(np.sum((np.asarray(new) - np.asarray(centres[cid])) ** 2))))
-                updated[cid] = new
-            trace.append((rnd, cost, moved))
-            centres = updated
-            if moved <= tol:
+            sums = _add_up(data, [c if m in moving else None for m, c in enumerate(centres)], parts)
+            for m in sorted(moving):
+                n, cost, total = sums[m][:, :1], sums[m][:, 1], sums[m][:, 2:]
+                new = np.where(n > 0, total / np.maximum(n, 1), centres[m])
+                moved = float(np.sqrt(((new - centres[m]) ** 2).sum(axis=1)).max())
+                centres[m] = new
+                traces[m].append((rnd, float(cost.sum()), moved))
+                if moved <= tol:
+                    moving.discard(m)
+            if not moving:
                 break
-        return KMeansResult(sorted(centres.items()), rounds, trace)
+        return [KMeansResult(list(zip(i, c.tolist())), len(t), t) for i, c, t in zip(ids, centres, traces)]
     finally:
         data.unpersist()
 
 
+def lloyd(vectors: DataFrame, start: Centroids, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
+          vector: str = "vector") -> KMeansResult:
+    """Lloyd rounds from ``start`` until no centre moves more than ``tol`` or ``max_iter`` rounds."""
+    return train_models(vectors, [start], max_iter, tol, vector)[0]
+
+
 def kmeans_parallel(vectors: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                     tol: float = DEFAULT_TOL, seed: int = 42, vector: str = "vector") -> KMeansResult:
     """MLlib k-means with a k-means|| start; fewer than k centres when points are fewer.
@@ -147,11 +150,8 @@ def kmeans_parallel(vectors: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFA
 
 def kept_embeddings(embeddings: DataFrame, dim: int = 64) -> DataFrame:
     """Embedding rows cast to double, without null, ragged or non-finite vectors."""
-    vec = F.col("embedding").cast("array<double>")
-    finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    return embeddings.withColumn("vector", vec).where(
-        F.col("vector").isNotNull() & (F.size("vector") == dim) & finite
-    )
+    cast = embeddings.withColumn("vector", F.col("embedding").cast("array<double>"))
+    return cast.where(is_finite_vector("vector") & (F.size("vector") == dim))
 
 
 def lowest_id_centres(kept: DataFrame, k: int = DEFAULT_K, id_col: str = "vec_id") -> Centroids:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecshard.session import checkpoint_dir
-
+from vecshard.sources.tables import written
 
 SALTS = 64
+#: Rows of a small table, such as one row per cluster, that are sent to all tasks.
+MOST_SENT = 100_000
 
 
 def with_group_size(df: DataFrame, key: str, count_col: str = "count") -> DataFrame:
@@ -30,14 +32,16 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
 
 
-def with_cluster_size(assigned: DataFrame) -> DataFrame:
-    """Attach ``cluster_size`` to assigned rows.
+def with_cluster_size(assigned: DataFrame, keys: tuple[str, ...] = ("cluster_id",)) -> DataFrame:
+    """Attach ``cluster_size``, the number of rows with the same ``keys``, to assigned rows.
 
-    The rows are checkpointed first: they are labelled once, then counted and joined.
+    The rows are written first: they are labelled once, then counted and joined. There are
+    as many sizes as clusters; up to ``MOST_SENT`` of them go to the rows where they lie. Only
+    more than that would make Spark choose how to join.
     """
-    checkpoint_dir(assigned.sparkSession)
-    labelled = assigned.checkpoint()
-    return labelled.join(cluster_sizes(labelled), "cluster_id")
+    labelled = written(assigned, None, "labelled")
+    sizes = labelled.groupBy(*keys).agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    return labelled.join(F.broadcast(sizes) if sizes.count() <= MOST_SENT else sizes, list(keys))
 
 
 def keyed_name_counts(df: DataFrame) -> DataFrame:

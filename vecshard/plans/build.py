@@ -63,14 +63,6 @@ class BuildOutput:
         return f"{self.folder}/centroids"
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    return fs.exists(spark, f"{folder}/{COMPLETE_MARKER}")
-
-
-def read_marker(spark: SparkSession, folder: str) -> dict:
-    return json.loads(fs.read_text_file(spark, f"{folder}/{COMPLETE_MARKER}"))
-
-
 def _ingest(lines: DataFrame, folder: str, dim: int) -> DataFrame:
     """Quarantine invalid lines, then return numbered current vectors (checkpointed)."""
     OL.quarantine_bad_lines(lines, dim).write.parquet(f"{folder}/quarantine")

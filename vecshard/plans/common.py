@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vecshard.operators import centroids as OC
 from vecshard.operators import ids as OI
 from vecshard.operators import lines as OL
-from vecshard.session import checkpoint_dir, fresh_dir
+from vecshard.session import checkpoint_dir
 from vecshard.sources import tables
+from vecshard.sources.tables import written
+
+__all__ = ["current", "current_reused", "indexed_current", "start_assignment", "start_model", "valid_lines", "written"]
 
 
 def valid_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,11 +45,3 @@ def start_model(spark: SparkSession, source_dir: str) -> OC.Centroids:
 def start_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every numbered item labelled with its nearest start centre and the distance."""
     return OC.assign(indexed_current(spark, source_dir), start_model(spark, source_dir))
-
-
-def written(df: DataFrame, path: str | None, name: str, fmt: str = "parquet", mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` to ``path`` (a fresh folder when None) and return the table read back."""
-    spark = df.sparkSession
-    target = path or fresh_dir(spark, name)
-    df.write.mode(mode).format(fmt).save(target)
-    return spark.read.format(fmt).load(target)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vecshard.session import fresh_dir
+
 VECTOR_LINES_SCHEMA = (
     "file_name STRING, exported_at TIMESTAMP, written_at TIMESTAMP, line_no BIGINT, line STRING"
 )
@@ -52,3 +54,19 @@ def keyed_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "embeddings")
+
+
+def search_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "search_queries")
+
+
+def model_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "model_vectors")
+
+
+def written(df: DataFrame, path: str | None, name: str, fmt: str = "parquet", mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to ``path`` (a fresh folder when None) and return the table read back."""
+    spark = df.sparkSession
+    target = path or fresh_dir(spark, name)
+    df.write.mode(mode).format(fmt).save(target)
+    return spark.read.format(fmt).load(target)

@@ -123,6 +123,22 @@ def lloyd(vectors: DataFrame, start: Centroids, max_iter: int = DEFAULT_MAX_ITER
     return train_models(vectors, [start], max_iter, tol, vector)[0]
 
 
+def nearest_of_models(models: list[Centroids]):
+    """A function of columns ``(model, vector)``: the id of the nearest centre of a row's own model.
+
+    A tie goes to the lower id.
+    """
+    ids = [np.array([i for i, _ in sorted(m)], np.int32) for m in models]
+    centres = [np.array([c for _, c in sorted(m)]) for m in models]
+
+    def nearest(model: pa.Array, vectors: pa.Array) -> pa.Array:
+        out, numbers = np.zeros(len(model), np.int32), model.to_numpy(zero_copy_only=False)
+        for m, x in model_points(pa.RecordBatch.from_arrays([model, vectors], ["model", "vector"]), 1):
+            out[numbers == m] = ids[m][squared_distances(x, centres[m]).argmin(axis=1)]
+        return pa.array(out)
+    return F.arrow_udf(nearest, "int")
+
+
 def kmeans_parallel(vectors: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                     tol: float = DEFAULT_TOL, seed: int = 42, vector: str = "vector") -> KMeansResult:
     """MLlib k-means with a k-means|| start; fewer than k centres when points are fewer.

@@ -19,10 +19,15 @@ CSV_SHARD_SCHEMA = "cluster_id INT, cluster_size BIGINT, item_index BIGINT, vect
 DEFAULT_FILES_PER_SHARD = 5
 
 
-def _spread(df: DataFrame, files_per_shard: int) -> DataFrame:
+def _spread(df: DataFrame, files_per_shard: int, keys: tuple[str, ...] = ("cluster_id",)) -> DataFrame:
     salt = F.pmod(F.col("item_index"), F.lit(files_per_shard))
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(parts, F.col("cluster_id"), salt)
+    return df.repartition(parts, *keys, salt)
+
+
+def write_shards(rows: DataFrame, root: str, keys: tuple[str, ...], files_per_shard: int = DEFAULT_FILES_PER_SHARD) -> None:
+    """Write all columns of ``rows`` to one folder of at most ``files_per_shard`` Parquet files per value of ``keys``."""
+    _spread(rows, files_per_shard, keys).write.partitionBy(*keys).parquet(root)
 
 
 def write_cluster_shards_csv(shards: DataFrame, root: str, files_per_shard: int = DEFAULT_FILES_PER_SHARD,

@@ -110,6 +110,20 @@ def current_vectors(valid: DataFrame) -> DataFrame:
     )
 
 
+def settled_lines(lines: DataFrame, dim: int = L.DEFAULT_DIM) -> DataFrame:
+    """The current vector of every item and every invalid distinct line, from one scan and one shuffle.
+
+    Returns ``item_id, file_name, line_no, vector, line, reason`` (and ``exported_at`` if ``lines`` has it).
+    ``reason`` is null for items, ``item_id`` and ``vector`` for invalid lines. Without ``exported_at``,
+    the line with the greatest ``file_name``, then the greatest ``line_no``, is an item's current one.
+    """
+    checked, bad = checked_lines(lines, dim), F.col("reason").isNotNull()
+    keys = [F.when(~bad, F.col("item_id")).alias("item_id"), F.when(bad, F.col("file_name")).alias("_file"), F.when(bad, F.col("line_no")).alias("_no")]
+    order = [c for c in ("exported_at", "file_name", "line_no") if c in lines.columns]
+    newest = F.max(F.struct(*order, "vector", F.when(bad, F.col("line")).alias("line"), "reason"))
+    return checked.groupBy(*keys).agg(newest.alias("_best")).select("item_id", "_best.*")
+
+
 def current_vectors_with_arrival(valid: DataFrame) -> DataFrame:
     """``current_vectors`` plus the ``written_at`` of the winning line."""
     best = valid.groupBy("item_id").agg(

@@ -9,9 +9,9 @@ A build writes everything under one folder, then marks it complete last:
     <build>/shards/        cluster_id=<c>/ folders of cluster_size, item_index, vector
     <build>/_BUILD_COMPLETE  JSON with row and cluster counts, written last
 
-The numbered current vectors are checkpointed once (the dense numbering needs
-it anyway), so training rounds, assignment and writes reuse them without
-re-parsing the export lines. A completion message is appended to the signal
+The export is read once: invalid lines and current vectors come from the same scan. The
+numbered current vectors are checkpointed (the dense numbering needs it anyway), so training
+rounds, assignment and writes reuse them. A completion message is appended to the signal
 table only after the marker is written.
 """
 
@@ -20,11 +20,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecshard.functions import vectors as V
 from vecshard.operators import centroids as OC
 from vecshard.operators import ids as OI
 from vecshard.operators import kmeans as OK
@@ -32,6 +34,7 @@ from vecshard.operators import lines as OL
 from vecshard.operators import pca as OP
 from vecshard.operators import signals as OS
 from vecshard.operators import tables as OT
+from vecshard.plans.common import start_model, written
 from vecshard.session import checkpoint_dir, fresh_dir
 from vecshard.sources import fs
 from vecshard.sources import shards as SH
@@ -63,64 +66,88 @@ class BuildOutput:
         return f"{self.folder}/centroids"
 
 
-def _ingest(lines: DataFrame, folder: str, dim: int) -> DataFrame:
-    """Quarantine invalid lines, then return numbered current vectors (checkpointed)."""
-    OL.quarantine_bad_lines(lines, dim).write.parquet(f"{folder}/quarantine")
-    current = OL.current_vectors(OL.parse_vectors(lines, dim))
-    indexed = OI.dense_rank_ids(current, unique=True)
-    indexed.select("item_id", "item_index").write.parquet(f"{folder}/dictionary")
-    return indexed
+@dataclass
+class Prepared:
+    """All that a build writes: invalid lines, numbered items, centres and sized shard rows."""
 
+    rejects: DataFrame
+    items: DataFrame
+    model: OC.Centroids
+    shards: DataFrame
+    loadings: DataFrame | None = None
 
-def _finish(spark: SparkSession, folder: str, shards: DataFrame, model: OC.Centroids,
-            extra: tuple[str, ...] = ()) -> BuildOutput:
-    sized = OT.with_cluster_size(shards)
-    SH.write_cluster_shards_parquet(sized, f"{folder}/shards", extra=extra)
-    counts = (
-        spark.read.parquet(f"{folder}/shards")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("cluster_id").alias("clusters"))
-        .first()
-    )
-    out = BuildOutput(folder, int(counts["rows"]), int(counts["clusters"]))
-    fs.write_text_file(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps({"rows": out.rows, "clusters": out.clusters}))
-    return out
 
+def ingest(lines: DataFrame, dim: int = 32) -> tuple[DataFrame, DataFrame]:
+    """Invalid lines, and the items' numbered current vectors; the export is read and checked once."""
+    settled = written(OL.settled_lines(lines, dim), None, "settled-lines")
+    rejects = settled.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason")
+    return rejects, OI.dense_rank_ids(settled.where("reason IS NULL").select("item_id", "vector"), unique=True)
 
-def _save_centroids(spark: SparkSession, folder: str, model: OC.Centroids) -> None:
-    TX.write_centroids(OC.centroid_frame(spark, model), f"{folder}/centroids")
 
+def prepare(lines: DataFrame, train: Callable[[DataFrame], OC.Centroids], dim: int = 32) -> Prepared:
+    """Ingest ``lines``, train on their items and label these with the nearest of the final centres."""
+    rejects, items = ingest(lines, dim)
+    model = train(items)
+    return Prepared(rejects, items, model, OT.with_cluster_size(OC.assign(items.select("item_index", "vector"), model)))
 
-def build_index_seeded_to(spark: SparkSession, lines: DataFrame, start: OC.Centroids, folder: str,
-                          max_iter: int = OK.DEFAULT_MAX_ITER, tol: float = OK.DEFAULT_TOL, dim: int = 32) -> BuildOutput:
-    """Seeded build into ``folder``: Lloyd rounds from ``start``, then assign and shard."""
-    indexed = _ingest(lines, folder, dim)
-    result = OK.lloyd(indexed, start, max_iter, tol)
-    _save_centroids(spark, folder, result.centroids)
-    assigned = OC.assign(indexed.select("item_index", "vector"), result.centroids)
-    return _finish(spark, folder, assigned, result.centroids)
 
+def prepare_reduced(lines: DataFrame, start: OC.Centroids, pca_dim: int = 8, dim: int = 32) -> Prepared:
+    """Train and assign in the space of the first principal components; shards keep the original vectors too."""
+    rejects, items = ingest(lines, dim)
+    pca = OP.fit(items, pca_dim)
+    reduced = OP.project(items.select("item_index", "vector"), pca)
+    model = OK.lloyd(reduced, OP.project_points(start, pca), vector="reduced").centroids
+    shards = OT.with_cluster_size(OC.assign(reduced, model, vector="reduced"))
+    return Prepared(rejects, items, model, shards, OP.components_table(items.sparkSession, pca))
 
-def build_index_to(spark: SparkSession, lines: DataFrame, folder: str, k: int = OK.DEFAULT_K,
-                   max_iter: int = OK.DEFAULT_MAX_ITER, seed: int = 42, dim: int = 32) -> BuildOutput:
-    """Build into ``folder`` with MLlib k-means from a random k-means|| start."""
-    indexed = _ingest(lines, folder, dim)
-    result = OK.kmeans_parallel(indexed, k, max_iter, seed=seed)
-    _save_centroids(spark, folder, result.centroids)
-    assigned = OC.assign(indexed.select("item_index", "vector"), result.centroids)
-    return _finish(spark, folder, assigned, result.centroids)
 
+def seeded(start: OC.Centroids) -> Callable[[DataFrame], OC.Centroids]:
+    return lambda items: OK.lloyd(items, start).centroids
 
-def build_index_reduced_to(spark: SparkSession, lines: DataFrame, start: OC.Centroids, folder: str,
-                           pca_dim: int = 8, max_iter: int = OK.DEFAULT_MAX_ITER, dim: int = 32) -> BuildOutput:
-    """Build with PCA: train and assign in the reduced space, keep original vectors in the shards."""
-    indexed = _ingest(lines, folder, dim)
-    model = OP.fit(indexed, pca_dim)
-    OP.components_table(spark, model).write.parquet(f"{folder}/loadings")
-    reduced = OP.project(indexed.select("item_index", "vector"), model)
-    result = OK.lloyd(reduced, OP.project_points(start, model), max_iter, vector="reduced")
-    _save_centroids(spark, folder, result.centroids)
-    assigned = OC.assign(reduced, result.centroids, vector="reduced")
-    return _finish(spark, folder, assigned, result.centroids, extra=("reduced",))
+
+def write_build(build: Prepared, folder: str, fmt: str = "parquet", workers: DataFrame | None = None) -> BuildOutput:
+    """Write ``build`` to ``folder`` and mark it complete last.
+
+    With ``fmt='text'``, the dictionary and the centroids are one text file each and shards are CSV.
+    With ``workers``, a manifest names the size and the host of every centre.
+    """
+    spark = build.items.sparkSession
+    build.rejects.write.parquet(f"{folder}/quarantine")
+    TX.write_id_dictionary(build.items, f"{folder}/dictionary", fmt, single_file=fmt == "text")
+    centres = OC.centroid_frame(spark, build.model)
+    TX.write_centroids(centres, f"{folder}/centroids", fmt)
+    if build.loadings is not None:
+        build.loadings.write.parquet(f"{folder}/loadings")
+    if fmt == "text":
+        SH.write_cluster_shards_csv(build.shards, f"{folder}/shards")
+    else:
+        SH.write_cluster_shards_parquet(build.shards, f"{folder}/shards", extra=("reduced",) if build.loadings is not None else ())
+    sizes = OT.cluster_sizes(build.shards)
+    if workers is not None:
+        OT.shard_manifest(centres, sizes, workers).coalesce(1).write.parquet(f"{folder}/manifest")
+    rows, clusters = sizes.agg(F.coalesce(F.sum("cluster_size"), F.lit(0)), F.count("*")).first()
+    fs.write_text_file(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps({"rows": rows, "clusters": clusters}))
+    return BuildOutput(folder, rows, clusters)
+
+
+def repeated_builds(spark: SparkSession, source_dir: str, start: OC.Centroids) -> Callable[[str, str], tuple[int, int]]:
+    """A function ``(build id, folder)`` that runs a whole seeded build over the export as it is then.
+
+    While the export's files stay the same, so do its items and the centres trained on them. These
+    are then not computed again; every build still writes all of its own outputs.
+    """
+    known: dict[tuple, Prepared] = {}
+
+    def build(build_id: str, folder: str) -> tuple[int, int]:
+        path = tables.table_path(source_dir, "vector_lines")
+        files = tuple(fs.list_files(spark, path))
+        if files not in known:
+            known.clear()
+            known[files] = prepare(tables.vector_lines(spark, source_dir), seeded(start))
+        out = write_build(known[files], folder)
+        return out.rows, out.clusters
+
+    return build
 
 
 def publish_completion(spark: SparkSession, signal_dir: str, build_id: str, rows: int, clusters: int,
@@ -143,36 +170,46 @@ def shards_decoded(spark: SparkSession, out: BuildOutput, extra: tuple[str, ...]
     )
 
 
+def _announced(spark: SparkSession, build: Prepared, root: str | None, build_id: str | None, **kind) -> BuildOutput:
+    base, bid = root or fresh_dir(spark, "builds"), build_id or f"build-{uuid.uuid4().hex[:12]}"
+    out = write_build(build, f"{base}/{bid}", **kind)
+    publish_completion(spark, f"{base}/signals", bid, out.rows, out.clusters)
+    return out
+
+
 def build_index(spark: SparkSession, source_dir: str, root: str | None = None, build_id: str | None = None,
                 k: int = OK.DEFAULT_K, max_iter: int = OK.DEFAULT_MAX_ITER, seed: int = 42) -> DataFrame:
     """The original build: k-means|| start, 10 centres, shards of original vectors; announced on completion."""
-    base = root or fresh_dir(spark, "builds")
-    bid = build_id or f"build-{uuid.uuid4().hex[:12]}"
-    out = build_index_to(spark, tables.vector_lines(spark, source_dir), f"{base}/{bid}", k, max_iter, seed)
-    publish_completion(spark, f"{base}/signals", bid, out.rows, out.clusters)
-    return shards_decoded(spark, out)
+    train = lambda items: OK.kmeans_parallel(items, k, max_iter, seed=seed).centroids
+    return shards_decoded(spark, _announced(spark, prepare(tables.vector_lines(spark, source_dir), train), root, build_id))
 
 
 def build_index_seeded(spark: SparkSession, source_dir: str, root: str | None = None,
                        build_id: str | None = None) -> DataFrame:
     """The reproducible build started from the saved start centres."""
-    base = root or fresh_dir(spark, "builds")
-    bid = build_id or f"build-{uuid.uuid4().hex[:12]}"
-    start = OC.collect_centroids(tables.start_centroids(spark, source_dir))
-    out = build_index_seeded_to(spark, tables.vector_lines(spark, source_dir), start, f"{base}/{bid}")
-    publish_completion(spark, f"{base}/signals", bid, out.rows, out.clusters)
-    return shards_decoded(spark, out)
+    build = prepare(tables.vector_lines(spark, source_dir), seeded(start_model(spark, source_dir)))
+    return shards_decoded(spark, _announced(spark, build, root, build_id))
 
 
 def build_index_reduced(spark: SparkSession, source_dir: str, root: str | None = None,
                         build_id: str | None = None, pca_dim: int = 8) -> DataFrame:
     """Build with PCA to ``pca_dim`` before clustering; shards keep the original vectors."""
-    base = root or fresh_dir(spark, "builds")
-    bid = build_id or f"build-{uuid.uuid4().hex[:12]}"
-    start = OC.collect_centroids(tables.start_centroids(spark, source_dir))
-    out = build_index_reduced_to(spark, tables.vector_lines(spark, source_dir), start, f"{base}/{bid}", pca_dim)
-    publish_completion(spark, f"{base}/signals", bid, out.rows, out.clusters)
-    return shards_decoded(spark, out, extra=("reduced",))
+    build = prepare_reduced(tables.vector_lines(spark, source_dir), start_model(spark, source_dir), pca_dim)
+    return shards_decoded(spark, _announced(spark, build, root, build_id), extra=("reduced",))
+
+
+def build_index_from_files(spark: SparkSession, export_dir: str, start: OC.Centroids, workers: DataFrame,
+                           root: str | None = None, build_id: str | None = None) -> DataFrame:
+    """The whole path from a folder of export text files to CSV shards placed on index hosts.
+
+    File names carry the export time, so an item's current line is the one in the greatest file
+    name. Writes the text formats that the hosts load, and a manifest of centres, sizes and
+    hosts. Returns ``item_index, cluster_id, cluster_size, vector, worker`` as read back.
+    """
+    build = prepare(TX.scan_vector_lines(spark, export_dir), seeded(start))
+    out = _announced(spark, build, root, build_id, fmt="text", workers=workers)
+    records = SH.read_csv_shards(spark, out.shards).withColumn("vector", V.parse_vector_text("vector_text"))
+    return OT.place_clusters(records, workers).select("item_index", "cluster_id", "cluster_size", "vector", "worker")
 
 
 def reduce_vectors_job(spark: SparkSession, source_dir: str, out: str | None = None, pca_dim: int = 8) -> DataFrame:
@@ -186,22 +223,19 @@ def reduce_vectors_job(spark: SparkSession, source_dir: str, out: str | None = N
     return spark.read.parquet(f"{folder}/reduced")
 
 
-def publish_ready(spark: SparkSession, source_dir: str, build_id: str = "build-0", root: str | None = None) -> DataFrame:
+def publish_ready(spark: SparkSession, source_dir: str, build_id: str = "build-0", root: str | None = None,
+                  signal_dir: str | None = None) -> DataFrame:
     """Assign current vectors to the saved centres, write shards, then announce the build.
 
-    The completion row is appended to the signal table only after the shard
-    write has committed and the build is marked complete; a failed write raises
-    before anything is published. The result is the announced row read back.
+    The completion row is appended to the signal table at ``signal_dir`` (by default
+    ``<root>/signals``) only after the shard write has committed and the build is marked complete; a
+    failed write raises before anything is published. The result is the announced row read back.
     """
     base = root or fresh_dir(spark, "publish")
-    folder = f"{base}/{build_id}"
-    lines = tables.vector_lines(spark, source_dir)
-    model = OC.collect_centroids(tables.start_centroids(spark, source_dir))
-    indexed = _ingest(lines, folder, 32)
-    _save_centroids(spark, folder, model)
-    out = _finish(spark, folder, OC.assign(indexed.select("item_index", "vector"), model), model)
-    publish_completion(spark, f"{base}/signals", build_id, out.rows, out.clusters)
-    announced = OS.parse_completions(spark.read.parquet(f"{base}/signals"))
+    signals, model = signal_dir or f"{base}/signals", start_model(spark, source_dir)
+    out = write_build(prepare(tables.vector_lines(spark, source_dir), lambda items: model), f"{base}/{build_id}")
+    publish_completion(spark, signals, build_id, out.rows, out.clusters)
+    announced = OS.parse_completions(spark.read.schema(SIGNAL_SCHEMA).parquet(signals))
     return announced.where(F.col("build") == F.lit(build_id)).select(
         F.col("build").alias("build_id"),
         F.lit(OS.COMPLETION_CHANNEL).alias("channel"),
@@ -267,6 +301,5 @@ def audit_build(spark: SparkSession, source_dir: str, root: str | None = None) -
     """Run the seeded build, then audit its dictionary, centroids and shards."""
     base = root or fresh_dir(spark, "audit")
     lines = tables.vector_lines(spark, source_dir)
-    start = OC.collect_centroids(tables.start_centroids(spark, source_dir))
-    out = build_index_seeded_to(spark, lines, start, f"{base}/build")
+    out = write_build(prepare(lines, seeded(start_model(spark, source_dir))), f"{base}/build")
     return audit(spark, lines, out)

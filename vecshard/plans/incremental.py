@@ -1,24 +1,23 @@
 """Incremental jobs: merge newly landed lines into current vectors and fold changed items into shards.
 
-Parquet files cannot be rewritten in place, so each merge writes a new version
-of the table next to the old one, which stays intact for readers and rollback.
-Both jobs are idempotent: applying the same new lines again yields the same
-version content.
+Parquet files cannot be rewritten in place, so a merge writes a new version of the table and then
+switches to it. The version before stays intact for readers and rollback. Both jobs are
+idempotent: the same new lines change nothing a second time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecshard.functions.times import utc_time
 from vecshard.operators import centroids as OC
-from vecshard.operators import ids as OI
 from vecshard.operators import lines as OL
-from vecshard.operators import tables as OT
-from vecshard.session import checkpoint_dir
+from vecshard.plans.index_store import IndexStore, move_items
 from vecshard.sources import fs
-from vecshard.sources import shards as SH
+from vecshard.sources.tables import written
 
 _ORDER = ["exported_at", "file_name", "line_no"]
 
@@ -27,21 +26,34 @@ def _key(prefix: str) -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}") for c in _ORDER])
 
 
-def upsert_current_vectors(target: DataFrame, new_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Merge ``new_lines`` into the current-vectors table ``target``; write the merged version.
+def current_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current-vectors table kept under ``root``, or None before its first version."""
+    switches = [name for name, *_ in fs.list_files(spark, f"{root}/switches") if name.isdigit()]
+    return spark.read.parquet(fs.read_text_file(spark, f"{root}/switches/{max(switches)}")) if switches else None
+
+
+def save_version(table: DataFrame, root: str) -> None:
+    """Write ``table`` as the next version under ``root`` and switch to it last."""
+    spark, folder = table.sparkSession, f"{root}/versions/{uuid.uuid4().hex}"
+    table.write.parquet(folder)
+    number = sum(name.isdigit() for name, *_ in fs.list_files(spark, f"{root}/switches"))
+    fs.commit_text_file(spark, f"{root}/switches/{number:09d}", folder)
+
 
-    A new line replaces an item's row only when its ``(exported_at, file_name,
-    line_no)`` is greater. Invalid new lines are written to ``<out_dir>/quarantine``.
-    The merged table goes to ``<out_dir>/current``; the result adds ``action``
-    (``inserted``, ``updated`` or ``unchanged``) per item. A merge that finished in
-    ``out_dir`` before is read back and nothing is written.
+def upsert_current_vectors(root: str, new_lines: DataFrame) -> DataFrame:
+    """Merge ``new_lines`` into the current-vectors table kept under ``root``.
+
+    A new line replaces an item's row only when its ``(exported_at, file_name, line_no)`` is greater.
+    Invalid new lines are written to a folder of their own under ``<root>/quarantine``. Returns the merged
+    table with ``action`` (``inserted``, ``updated`` or ``unchanged``) per item. If no row
+    was inserted or updated, the table stays at its version.
     """
-    if fs.exists(target.sparkSession, f"{out_dir}/current/_SUCCESS"):
-        return target.sparkSession.read.parquet(f"{out_dir}/current")
-    OL.quarantine_bad_lines(new_lines).write.parquet(f"{out_dir}/quarantine")
-    incoming = OL.current_vectors(OL.parse_vectors(new_lines)).select(
-        "item_id", *[F.col(c).alias(f"n_{c}") for c in ["vector", *_ORDER]]
-    )
+    spark = new_lines.sparkSession
+    settled = written(OL.settled_lines(new_lines), None, "new-lines")
+    settled.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason").write.parquet(f"{root}/quarantine/{uuid.uuid4().hex}")
+    incoming = settled.where("reason IS NULL").select("item_id", *[F.col(c).alias(f"n_{c}") for c in ["vector", *_ORDER]])
+    target = current_version(spark, root)
+    target = incoming.limit(0).toDF("item_id", "vector", *_ORDER) if target is None else target
     existing = target.select("item_id", *[F.col(c).alias(f"o_{c}") for c in ["vector", *_ORDER]])
     merged = existing.join(incoming, "item_id", "full_outer")
     take_new = F.col("o_exported_at").isNull() | (
@@ -53,42 +65,27 @@ def upsert_current_vectors(target: DataFrame, new_lines: DataFrame, out_dir: str
         .otherwise(F.lit("unchanged"))
     )
     picked = [F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in ["vector", *_ORDER]]
-    result = merged.select("item_id", *picked, action.alias("action"))
-    result.write.parquet(f"{out_dir}/current")
-    return result.sparkSession.read.parquet(f"{out_dir}/current")
+    result = written(merged.select("item_id", *picked, action.alias("action")), None, "merged-vectors")
+    if result.where("action <> 'unchanged'").limit(1).count():
+        save_version(result.drop("action"), root)
+    return result
 
 
-def incremental_shard_update(spark: SparkSession, shards_root: str, prev_dictionary: DataFrame, lines: DataFrame,
-                             centroids: OC.Centroids, cutoff: str, out_dir: str) -> DataFrame:
-    """Fold items whose current line landed at or after ``cutoff`` into the shards, without retraining.
+def incremental_shard_update(store: IndexStore, lines: DataFrame, centroids: OC.Centroids, cutoff: str) -> DataFrame:
+    """Fold items whose current line landed at or after ``cutoff`` into the shards of ``store``, without retraining.
 
-    Writes ``<out_dir>/dictionary`` (the earlier dictionary extended with new ids)
-    and ``<out_dir>/shards`` (the earlier shards without the changed items' old
-    rows, plus their new rows, with cluster sizes recounted). Live items that no shard
-    held get a row as well. Returns the changed items: ``item_index, item_id, cluster_id,
-    vector, is_new``. An update that finished in ``out_dir`` before is read back and no
-    shard changes.
+    New ids extend the dictionary. Changed items leave the shard that held them and join that of their
+    nearest centre; live items that no shard holds join one as well. Only shards that lose or gain a
+    row are written, so the same lines change none a second time. Returns the changed items:
+    ``item_index, item_id, cluster_id, vector, is_new``.
     """
-    if fs.exists(spark, f"{out_dir}/shards/_SUCCESS"):
-        return spark.read.parquet(f"{out_dir}/changed")
-    valid = OL.parse_vectors(lines)
-    OL.quarantine_bad_lines(lines).write.parquet(f"{out_dir}/quarantine")
-    checkpoint_dir(spark)
-    current = OL.current_vectors_with_arrival(valid).checkpoint()
-    changed = current.where(F.col("written_at") >= utc_time(cutoff)).select("item_id", "vector")
-    extended = OI.extend_id_dictionary(prev_dictionary, valid.select("item_id"))
-    extended.write.parquet(f"{out_dir}/dictionary")
-    dictionary = spark.read.parquet(f"{out_dir}/dictionary")
-    moved = OC.assign(changed.join(dictionary, "item_id", "inner"), centroids).select(
-        "item_index", "item_id", "cluster_id", "vector", "is_new"
-    )
-    moved.write.parquet(f"{out_dir}/changed")
-    moved = spark.read.parquet(f"{out_dir}/changed")
-    old = SH.read_parquet_shards(spark, shards_root).select("cluster_id", "item_index", "vector")
-    kept = old.join(moved.select("item_index"), "item_index", "left_anti")
-    live = current.join(dictionary, "item_id").select("item_index", "vector")
-    absent = live.join(kept, "item_index", "left_anti").join(moved, "item_index", "left_anti")
-    rows = (kept.unionByName(moved.select("cluster_id", "item_index", "vector"))
-            .unionByName(OC.assign(absent, centroids).select("cluster_id", "item_index", "vector")))
-    SH.write_cluster_shards_parquet(OT.with_cluster_size(rows), f"{out_dir}/shards")
-    return moved
+    current = written(OL.current_vectors_with_arrival(OL.parse_vectors(lines)), None, "arrived-vectors")
+    first_new = store.state["next_index"]
+    store.add_ids(current)
+    labelled = written(OC.assign(current.join(store.dictionary(), "item_id"), centroids).drop("distance"), None, "labelled")
+    held = store.rows().select("item_id", F.struct("file_name", "line_no").alias("_held"))
+    changed, place = F.col("written_at") >= utc_time(cutoff), F.struct("file_name", "line_no")
+    to_move = labelled.join(held, "item_id", "left").where(F.col("_held").isNull() | (changed & (F.col("_held") != place)))
+    move_items(store, to_move.select("item_id", "item_index", "vector", "cluster_id", "file_name", "line_no"))
+    store.commit()
+    return labelled.where(changed).select("item_index", "item_id", "cluster_id", "vector", (F.col("item_index") >= first_new).alias("is_new"))

@@ -1,12 +1,10 @@
 """Vector streams: keep current vectors and cluster assignments up to date as export files land.
 
-Landing lines are validated with the batch rules. Invalid lines go to a
-quarantine folder through the exactly-once file sink. Valid lines feed a
-streaming aggregation keyed by item, whose state store holds each item's newest
-line by ``(exported_at, file_name, line_no)``; every micro-batch appends the
-items whose newest line changed to an upsert log. Because the winner is a
-maximum, replaying a batch or reading a late file with an old export changes
-nothing, and the current table is the newest logged row per item.
+Landing lines are validated with the batch rules. Every micro-batch writes its invalid lines to a
+quarantine folder and the newest line of each of its items, by ``(exported_at, file_name,
+line_no)``, to an upsert log, both in a folder of the batch's own. Because the winner is a
+maximum, replaying a batch or reading a late file with an old export changes nothing, and
+the current table is the newest logged row per item. The stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -14,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecshard.functions import lines as L
 from vecshard.operators import centroids as OC
+from vecshard.operators import lines as OL
 from vecshard.sources import fs
-from vecshard.sources.tables import VECTOR_LINES_SCHEMA
-from vecshard.streaming.runner import drain, to_files
-
-NEWEST_FIELDS = ["exported_at", "file_name", "line_no", "vector"]
+from vecshard.sources.tables import VECTOR_LINES_SCHEMA, written
+from vecshard.streaming.runner import drain
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,35 +26,19 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
-def _quarantine(checked: DataFrame, out_dir: str) -> None:
-    rejects = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    drain(to_files(rejects, f"{out_dir}/quarantine", f"{out_dir}/checkpoints/quarantine"))
-
-
-def _newest_per_item(checked: DataFrame) -> DataFrame:
-    valid = checked.where(F.col("reason").isNull())
-    return valid.groupBy("item_id").agg(F.max(F.struct(*[F.col(c) for c in NEWEST_FIELDS])).alias("newest"))
-
-
 def _run_upserts(spark: SparkSession, landing_dir: str, out_dir: str, log_name: str, shape,
                  max_files_per_trigger: int | None) -> str:
-    checked = L.with_line_checks(line_stream(spark, landing_dir, max_files_per_trigger))
-    _quarantine(checked, out_dir)
-    checked = L.with_line_checks(line_stream(spark, landing_dir, max_files_per_trigger))
     log_dir = f"{out_dir}/{log_name}"
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_dir)
-
-    query = (
-        _newest_per_item(checked)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoints/{log_name}")
-        .foreachBatch(append)
-        .trigger(availableNow=True)
-        .start()
-    )
-    drain(query)
+    def log(batch: DataFrame, batch_id: int) -> None:
+        settled, own = written(OL.settled_lines(batch), None, "landed-lines"), f"batch_id={batch_id}"
+        rejects = settled.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason")
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{own}")
+        items = settled.where("reason IS NULL").select("item_id", "exported_at", "file_name", "line_no", "vector")
+        shape(items).write.mode("overwrite").parquet(f"{log_dir}/{own}")
+
+    lines = line_stream(spark, landing_dir, max_files_per_trigger)
+    drain(lines.writeStream.option("checkpointLocation", f"{out_dir}/checkpoints/{log_name}").foreachBatch(log).trigger(availableNow=True).start())
     return log_dir
 
 
@@ -72,11 +52,7 @@ def _latest(log: DataFrame, value_cols: list[str]) -> DataFrame:
 def stream_upsert_vectors(spark: SparkSession, landing_dir: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the upsert stream over ``landing_dir``; return the current-vectors table."""
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select("item_id", *[F.col(f"newest.{c}").alias(c) for c in NEWEST_FIELDS])
-
-    log_dir = _run_upserts(spark, landing_dir, out_dir, "upserts", shape, max_files_per_trigger)
+    log_dir = _run_upserts(spark, landing_dir, out_dir, "upserts", lambda items: items, max_files_per_trigger)
     if not fs.exists(spark, log_dir):
         return spark.createDataFrame(
             [], "item_id STRING, vector ARRAY<DOUBLE>, exported_at TIMESTAMP, file_name STRING, line_no BIGINT"
@@ -89,9 +65,8 @@ def stream_assign_new_vectors(spark: SparkSession, landing_dir: str, out_dir: st
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every item's nearest-centroid label current as lines land; return the final labels."""
 
-    def shape(batch: DataFrame) -> DataFrame:
-        rows = batch.select("item_id", *[F.col(f"newest.{c}").alias(c) for c in NEWEST_FIELDS])
-        return OC.assign(rows, centroids).drop("vector", "distance")
+    def shape(items: DataFrame) -> DataFrame:
+        return OC.assign(items, centroids).drop("vector", "distance")
 
     log_dir = _run_upserts(spark, landing_dir, out_dir, "assignments", shape, max_files_per_trigger)
     if not fs.exists(spark, log_dir):

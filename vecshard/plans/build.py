@@ -21,8 +21,10 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,9 @@ class Prepared:
     shards: DataFrame
     loadings: DataFrame | None = None
 
+    def __post_init__(self):
+        self.sizes = {r["cluster_id"]: r["cluster_size"] for r in OT.cluster_sizes(self.shards).collect()}
+
 
 def ingest(lines: DataFrame, dim: int = 32) -> tuple[DataFrame, DataFrame]:
     """Invalid lines, and the items' numbered current vectors; the export is read and checked once."""
@@ -112,22 +117,26 @@ def write_build(build: Prepared, folder: str, fmt: str = "parquet", workers: Dat
     With ``workers``, a manifest names the size and the host of every centre.
     """
     spark = build.items.sparkSession
-    build.rejects.write.parquet(f"{folder}/quarantine")
-    TX.write_id_dictionary(build.items, f"{folder}/dictionary", fmt, single_file=fmt == "text")
     centres = OC.centroid_frame(spark, build.model)
-    TX.write_centroids(centres, f"{folder}/centroids", fmt)
+    outputs = [
+        lambda: build.rejects.write.parquet(f"{folder}/quarantine"),
+        lambda: TX.write_id_dictionary(build.items, f"{folder}/dictionary", fmt, single_file=fmt == "text"),
+        lambda: TX.write_centroids(centres, f"{folder}/centroids", fmt),
+        lambda: SH.write_cluster_shards_csv(build.shards, f"{folder}/shards") if fmt == "text"
+        else SH.write_cluster_shards_parquet(build.shards, f"{folder}/shards", extra=("reduced",) if build.loadings is not None else ()),
+    ]
     if build.loadings is not None:
-        build.loadings.write.parquet(f"{folder}/loadings")
-    if fmt == "text":
-        SH.write_cluster_shards_csv(build.shards, f"{folder}/shards")
-    else:
-        SH.write_cluster_shards_parquet(build.shards, f"{folder}/shards", extra=("reduced",) if build.loadings is not None else ())
-    sizes = OT.cluster_sizes(build.shards)
+        outputs.append(lambda: build.loadings.write.parquet(f"{folder}/loadings"))
     if workers is not None:
-        OT.shard_manifest(centres, sizes, workers).coalesce(1).write.parquet(f"{folder}/manifest")
-    rows, clusters = sizes.agg(F.coalesce(F.sum("cluster_size"), F.lit(0)), F.count("*")).first()
-    fs.write_text_file(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps({"rows": rows, "clusters": clusters}))
-    return BuildOutput(folder, rows, clusters)
+        sizes = spark.createDataFrame(list(build.sizes.items()), "cluster_id INT, cluster_size BIGINT")
+        outputs.append(lambda: OT.shard_manifest(centres, sizes, workers).coalesce(1).write.parquet(f"{folder}/manifest"))
+    # None of them reads another, so Spark can run their jobs side by side.
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write)) for write in outputs]:
+            done.result()
+    out = BuildOutput(folder, sum(build.sizes.values()), len(build.sizes))
+    fs.write_text_file(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps({"rows": out.rows, "clusters": out.clusters}))
+    return out
 
 
 def repeated_builds(spark: SparkSession, source_dir: str, start: OC.Centroids) -> Callable[[str, str], tuple[int, int]]:

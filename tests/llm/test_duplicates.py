@@ -74,7 +74,7 @@ def test_repeated_runs_go_and_short_ones_stay(documents):
     assert [got[i]["removed_lines"] for i in range(7)] == [0, 3, 0, 0, 0, 1, 3]
     assert got[0]["text"] == texts[0] and got[1]["text"] == line("z", 30) and got[2]["text"] == texts[2]
     assert got[3]["text"] is None and got[5]["text"] == line("r", 55) and got[6]["text"] == ""
-    assert 0 < got[7]["removed_lines"] < 120
+    assert got[7]["removed_lines"] == 70  # the first 50 words stay
     assert line_dedup.without_repeated_runs(documents([])).count() == 0
 
 
@@ -89,3 +89,27 @@ def test_short_lines_beside_a_long_repeated_one_go(documents):
     long, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("p", 80), ("c", 20)))
     got = by_id(line_dedup.without_repeated_runs(documents([f"{name}\n{short}\n{long}\n{short}" for name in "qr"])))
     assert (got[0]["removed_lines"], got[1]["removed_lines"], got[1]["text"]) == (0, 3, "r")
+
+
+def _repeated(texts, least):
+    """Positions that any equal run of ``least`` words or more, before them and apart from them, also has."""
+    docs = [[(i, line, len(line.split())) for i, line in enumerate(t.split("\n")) if line.split()] for t in texts]
+    gone = [set() for _ in docs]
+    for d, later in enumerate(docs):
+        for e, earlier in enumerate(docs[: d + 1]):
+            for p in range(len(later)):
+                for q in range(len(earlier) if e < d else p):
+                    words = n = 0
+                    while p + n < len(later) and q + n < (len(earlier) if e < d else p) and later[p + n][1] == earlier[q + n][1]:
+                        words, n = words + later[p + n][2], n + 1
+                    if words >= least:
+                        gone[d] |= {i for i, *_ in later[p: p + n]}
+    return [len(g) for g in gone]
+
+
+def test_repeated_runs_equal_brute_force(documents):
+    rng = random.Random(8)
+    lines = ["a b c", "d", "e f", "g h i j k l m", "", "n o", "p  q"]
+    texts = ["\n".join(rng.choices(lines[: rng.choice([2, 4, 7])], k=rng.randrange(1, 25))) for _ in range(60)]
+    got = by_id(line_dedup.without_repeated_runs(documents(texts), 8))
+    assert [got[i]["removed_lines"] for i in range(len(texts))] == _repeated(texts, 8)

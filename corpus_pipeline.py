@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vecshard.llm import decontaminate, mixing, near_dedup, token_shards, toxicity
 from vecshard.session import fresh_dir
 
+#: Words whose ids a Python worker keeps. Workers serve all stages, so what one keeps the others lack.
+KEPT_WORDS = 300_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the severity model calls toxic."""
@@ -35,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the documents as token shards and list what the files hold."""
-    return token_shards.encoded_documents(spark, docs)
+    return token_shards.encoded_documents(spark, docs, KEPT_WORDS)
 
 
 STAGES = [

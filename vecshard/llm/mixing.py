@@ -96,7 +96,8 @@ def mixed_documents(docs: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with the same columns."""
     copies = mix_sources(docs, F.col("text"), F.col("source"), most).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies")
     joined = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), copies["copies"]))).select(*[docs[c] for c in docs.columns])
+    # ``docs`` may have a column of any name, so nothing is selected by name after the join.
+    return joined.select("*", F.explode(F.sequence(F.lit(1), copies["copies"]))).select(*[docs[c] for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,11 +24,15 @@ OTHER_SPACES = OTHER_ASCII_SPACES + "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u300
 _encoders: dict[str, "SubwordEncoder"] = {}
 
 
-def encoder(path: str | None = None, file: str = MODEL_FILE) -> "SubwordEncoder":
-    """The process's encoder for a vocabulary file; default: ``file`` in ``$TOKENIZER_DIR``."""
+def encoder(path: str | None = None, file: str = MODEL_FILE, kept_words: int = KEPT_WORDS) -> "SubwordEncoder":
+    """The process's encoder for a vocabulary file; default: ``file`` in ``$TOKENIZER_DIR``.
+
+    It stays in memory with up to ``kept_words`` words, about 150 bytes each.
+    """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], file)
     if path not in _encoders:
         _encoders[path] = SubwordEncoder(path)
+    _encoders[path].kept_words = kept_words
     return _encoders[path]
 
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecshard.llm.subwords import encoder
+from vecshard.llm.subwords import KEPT_WORDS, encoder
 from vecshard.llm.text import slices
 from vecshard.session import fresh_dir
 
@@ -111,9 +111,9 @@ class WaveletMatrix:
         return ids
 
 
-def _shard_rows(tokenizer: str | None):
+def _shard_rows(tokenizer: str | None, kept_words: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, ids, doc_ids, sizes = encoder(tokenizer), [], [], []
+        coder, ids, doc_ids, sizes = encoder(tokenizer, kept_words=kept_words), [], [], []
         for batch in batches:
             texts = batch.column("text")
             for a, b in slices(texts):
@@ -133,17 +133,18 @@ def _shard_rows(tokenizer: str | None):
     return build
 
 
-def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None, shard_bytes: int = SHARD_BYTES) -> None:
+def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None, shard_bytes: int = SHARD_BYTES, kept_words: int = KEPT_WORDS) -> None:
     """Encode ``doc_id, text`` and write shards in ascending ``doc_id`` order to a new folder.
 
     Every text is encoded whole and ends with id 0; a null text is empty. Rows with
     equal ids stay side by side. An empty table writes a folder without shards. The
-    shards hold about ``shard_bytes`` of text each, or one longer text.
+    shards hold about ``shard_bytes`` of text each, or one longer text. Python workers keep the
+    ids of ``kept_words`` words; fewer take less memory and more time.
     """
     rows = docs.select("doc_id", "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = rows.repartitionByRange(-(-total // shard_bytes) or 1, "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_shard_rows(tokenizer), SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(_shard_rows(tokenizer, kept_words), SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +189,8 @@ def token_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return encoded_documents(spark, spark.read.parquet(f"{source_dir}/documents.parquet"))
 
 
-def encoded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def encoded_documents(spark: SparkSession, docs: DataFrame, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Write ``docs`` as token shards to a fresh work folder and list what the files hold."""
     path = fresh_dir(spark, "token-shards")
-    write_token_shards(docs, path)
+    write_token_shards(docs, path, kept_words=kept_words)
     return read_token_documents(spark, path)

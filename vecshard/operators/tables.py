@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vecshard.session import checkpoint_dir
 from vecshard.sources.tables import written
 
-SALTS = 64
+HOT_ONE_IN = 1000
 #: Rows of a small table, such as one row per cluster, that are sent to all tasks.
 MOST_SENT = 100_000
 
@@ -16,15 +16,17 @@ MOST_SENT = 100_000
 def with_group_size(df: DataFrame, key: str, count_col: str = "count") -> DataFrame:
     """Attach to every row the number of rows sharing its key; null keys drop out.
 
-    Rows and counts meet on the key and a salt, so the rows of a hot key are spread over
-    ``SALTS`` groups; each key's one count row is repeated for all of them.
+    Rows of hot keys, with more than one row in ``HOT_ONE_IN``, get their counts where they lie: there are
+    fewer such keys than that. All others meet their counts by a shuffle on the key.
     """
+    checkpoint_dir(df.sparkSession)
     rows = df.where(F.col(key).isNotNull())
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    counts = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
-    rest = [c for c in df.columns if c != key]
-    return counts.join(salted, [key, "_salt"]).select(key, count_col, *rest)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)).checkpoint()
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    is_hot = F.col(count_col) * HOT_ONE_IN > total
+    hot, rest = counts.where(is_hot), counts.where(~is_hot)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key)
+    return rows.join(F.broadcast(hot), key).unionByName(others).select(key, count_col, *[c for c in df.columns if c != key])
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
@@ -63,18 +65,16 @@ def preview_rows(df: DataFrame, order_by: str, n: int = 1) -> DataFrame:
     return df.orderBy(order_by).limit(n)
 
 
-def worker_count(workers: DataFrame) -> int:
-    n = workers.count()
-    if n == 0:
-        raise ValueError("no workers to place clusters on")
-    return n
-
-
 def place_clusters(assigned: DataFrame, workers: DataFrame) -> DataFrame:
-    """Tag each row with the worker whose slot is ``cluster_id mod w``; every cluster is placed."""
-    w = worker_count(workers)
-    hosts = workers.select(F.col("slot").alias("_slot"), "worker")
-    return assigned.join(hosts, F.pmod(F.col("cluster_id"), F.lit(w)) == F.col("_slot"), "inner").drop("_slot")
+    """Tag each row with the worker whose slot is ``cluster_id mod w``; every cluster is placed.
+
+    The list of index hosts is short, so it goes into the plan and no row is joined.
+    """
+    hosts = {r["slot"]: r["worker"] for r in workers.select("slot", "worker").collect()}
+    if not hosts:
+        raise ValueError("no workers to place clusters on")
+    names = F.create_map(*[F.lit(x) for pair in sorted(hosts.items()) for x in pair])
+    return assigned.withColumn("worker", names[F.pmod(F.col("cluster_id"), F.lit(len(hosts)))])
 
 
 def shard_manifest(centroids: DataFrame, sizes: DataFrame, workers: DataFrame) -> DataFrame:

@@ -279,13 +279,14 @@ def shard_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_cluster(spark: SparkSession, source_dir: str, cluster_id: int | None = None) -> DataFrame:
     """Shard rows of one cluster, by default the house item's cluster."""
-    rows = shard_rows(spark, source_dir)
+    labelled = start_assignment(spark, source_dir)
     if cluster_id is None:
-        hit = rows.where(F.col("item_id") == F.lit(HOUSE_ITEM)).select("cluster_id").first()
+        hit = labelled.where(F.col("item_id") == F.lit(HOUSE_ITEM)).select("cluster_id").first()
         if hit is None:
-            return rows.limit(0).select("item_index", "cluster_size", "vector")
+            return labelled.limit(0).select("item_index", F.lit(0).cast("bigint").alias("cluster_size"), "vector")
         cluster_id = int(hit["cluster_id"])
-    return OT.filter_cluster(rows, cluster_id).select("item_index", "cluster_size", "vector")
+    rows = written(OT.filter_cluster(labelled, cluster_id).select("item_index", "vector"), None, "one-cluster")
+    return rows.select("item_index", F.lit(rows.count()).cast("bigint").alias("cluster_size"), "vector")
 
 
 def place_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

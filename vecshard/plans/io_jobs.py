@@ -142,11 +142,16 @@ def keyed_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keyed_split_job(spark: SparkSession, source_dir: str, names: list[str] | None = None,
-                    out: str | None = None) -> DataFrame:
-    """Save the keyed table, join group sizes back, split by name into CSV folders and read them back."""
+                    out: str | None = None, read: str | None = None) -> DataFrame:
+    """Save the keyed table, join group sizes back, split by name into CSV folders and read them back.
+
+    With ``read``, only that name's folder is read.
+    """
     root = out or fresh_dir(spark, "keyed_split_job")
     KY.write_parquet_table(tables.keyed_values(spark, source_dir).select("name", "num"), f"{root}/table")
     saved = spark.read.parquet(f"{root}/table")
     counted = OT.with_group_size(saved, "name")
     KY.split_by_key_csv(counted, "name", f"{root}/by_name", names, ["name", "count", "num"])
+    if read is not None:
+        return KY.read_split_folder(spark, f"{root}/by_name/{KY.SPLIT_COLUMN}={read}", KEYED_COUNT_SCHEMA)
     return KY.read_split_csv(spark, f"{root}/by_name", KEYED_COUNT_SCHEMA)

@@ -47,11 +47,12 @@ def spans(text: Column, pattern: str, kind: int, least: Column | None = None) ->
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
         return F.when(x["n"].isNull(), seen).otherwise(F.struct(end.alias("at"), F.array_append(seen["found"], span).alias("found")))
     # A list is copied whenever it grows, so matches are gathered in short lists first.
-    parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / PART).cast("int")), lambda i: F.slice(lengths, i * PART + 1, F.lit(PART)))
+    cut = lambda all: F.transform(F.sequence(F.lit(0), F.floor(F.size(all) / PART).cast("int")), lambda i: F.slice(all, i * PART + 1, F.lit(PART)))
     def join(seen, part):
         more = F.aggregate(part, F.struct(seen["at"].alias("at"), F.array().cast(SPAN).alias("found")), add)
         return F.struct(more["at"].alias("at"), F.concat(seen["found"], more["found"]).alias("found"))
-    found = F.aggregate(parts, empty, join)["found"]
+    # As an array's only element, the lengths are computed once, not again for each part.
+    found = F.transform(F.array(lengths), lambda all: F.aggregate(cut(all), empty, join)["found"])[0]
     if least is not None:
         found = F.transform(F.filter(F.arrays_zip(found.alias("span"), least.alias("counts")), lambda x: x["counts"]), lambda x: x["span"])
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))

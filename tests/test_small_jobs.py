@@ -35,8 +35,8 @@ def test_trained_tables_hold_the_final_centres(spark, small_dir, items):
 def test_reduced_jobs(spark, small_dir, items):
     ids, x, start = items
     four, eight = _components(x, 4), _components(x, 8)
-    loadings = cluster_jobs.principal_components(spark, small_dir).collect()
-    assert np.allclose([v for r in sorted(loadings) for v in r if isinstance(v, list)] or [list(r)[1:] for r in sorted(loadings)], four, atol=1e-6)
+    loadings = cluster_jobs.principal_components(spark, small_dir).orderBy("dim").collect()
+    assert np.allclose([r["loadings"] for r in loadings], four, atol=1e-6)
     (first,) = cluster_jobs.preview_rows(spark, small_dir).collect()
     assert first["item_id"] == ids[0] and np.allclose(first["reduced"], x[0] @ eight, atol=1e-6)
     found = cluster_jobs.cluster_reduced(spark, small_dir).orderBy("cluster_id").collect()

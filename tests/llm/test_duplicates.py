@@ -55,6 +55,29 @@ def test_near_duplicates_match_brute_force(documents):
     assert near_dedup.near_duplicate_groups(documents([])).count() == 0
 
 
+def test_all_documents_that_met_one_hub_are_compared(spark, monkeypatch):
+    """Made-up versions of one set, none linked to their hub; few of them are alike."""
+    monkeypatch.setattr(near_dedup, "CELL_ROWS", 30)
+    rng, hub = random.Random(5), set(range(100))
+    sets = {0: hub} | {n: hub - set(rng.sample(range(40), 20)) for n in range(1, 120)}
+    compared = [(0, n, False, len(s), sorted(hub ^ s)) for n, s in sets.items() if n]
+    groups = spark.createDataFrame([(9, 3)], "node BIGINT, component BIGINT")
+    links = near_dedup._links_beside_hubs(spark.createDataFrame(compared, near_dedup.COMPARED_SCHEMA), groups, 85)
+    group = lambda pairs: {min(g): g for g in _joined(sets, [(9, 3), *pairs])}
+    alike = [(a, b) for a in sets for b in sets if 0 < a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert alike and len(group(alike)) > 10
+    assert group([(r["a"], r["b"]) for r in links.collect()]) == group(alike)
+
+
+def _joined(nodes, pairs):
+    groups = {n: {n} for n in nodes}
+    for a, b in pairs:
+        groups[a] |= groups[b]
+        for n in groups[a]:
+            groups[n] = groups[a]
+    return groups.values()
+
+
 def test_sketches_estimate_and_merge():
     from vecshard.llm.text import minima
     values = np.random.default_rng(1).integers(0, 1 << 63, 3000, dtype=np.uint64)

@@ -5,19 +5,18 @@ hash function over the set, as an exponential variable on a logarithmic scale: e
 registers are likely for similar sets, and the registers of a union are the larger ones
 of its parts. Documents that agree in a band of registers share a bucket.
 
-A bucket is never compared pair by pair. Its hub, the document that meets most others
-overall, is compared with the rest: a likelihood estimate from all registers drops
-hopeless pairs, and the exact Jaccard similarity of the full sets decides. Copies of one
-text that were changed often may be close to each other but not to their hub. Such
-documents share part of what they differ in from it. So they are put into buckets again
-by their differences, and compared with a new hub each round. Buckets for large common parts
-come first: the links found there leave less to compare in the others.
+A bucket's hub, the document that meets most others overall, is compared with all the rest by
+their full sets. Copies of one text that were changed often may be close to each other but not to their
+hub. What two documents differ in from the same hub tells exactly how they differ from each
+other, so all documents that met a hub and are still in different groups are compared by these
+short lists, many at a time. Every two documents that share a bucket are thus linked, found to be
+in one group already, or compared. Only where a bucket holds nothing but one pair may a likelihood
+estimate from all registers drop it, if it is hopeless.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,14 +31,15 @@ from vecshard.session import checkpoint_dir, fresh_dir
 PERCENT = 85
 BANDS, BAND_ROWS = 32, 4
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 2
-LEAST_ESTIMATE = 0.5
-DIFFERENCE_BANDS = {1: 24, 2: 32, 3: 32, 4: 24}  # registers per band: bands
+ESTIMATE_SLACK = 0.35  # eight standard errors of an estimate and more
+#: Documents, and hashes of what they differ in from their hub, on each side of a cell of comparisons.
+CELL_ROWS, CELL_HASHES = 1000, 1_000_000
+_COLUMNS = 2048
 _FACTORS = hash_factors(BANDS * BAND_ROWS, 1)
-_DIFFERENCE_FACTORS = hash_factors(max(r * n for r, n in DIFFERENCE_BANDS.items()), 4)
 _BAND_FACTORS = hash_factors(BAND_ROWS, 2).astype(np.uint64)
 
 SKETCH_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, bands ARRAY<BIGINT>"
-COMPARED_SCHEMA = "a BIGINT, b BIGINT, linked BOOLEAN, apart BIGINT, bands ARRAY<BIGINT>"
+COMPARED_SCHEMA = "a BIGINT, b BIGINT, linked BOOLEAN, n BIGINT, apart ARRAY<BIGINT>"
 
 
 def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
@@ -100,13 +100,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "digest", "registers", "bands"])
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 2000):
-            part = batch.slice(at, 2000)
-            a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint16).reshape(len(part), -1) for c in ("registers_a", "registers_b"))
-            found = estimate_jaccard(a, b, part.column("n_a").to_numpy(), part.column("n_b").to_numpy())
-            yield part.select(["a", "b"]).filter(pa.array(found >= LEAST_ESTIMATE))
+def _likely(percent: int):
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
+                a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint16).reshape(len(part), -1) for c in ("registers_a", "registers_b"))
+                found = estimate_jaccard(a, b, part.column("n_a").to_numpy(), part.column("n_b").to_numpy())
+                yield part.select(["a", "b"]).filter(pa.array(found >= percent / 100 - ESTIMATE_SLACK))
+    return likely
 
 
 def _compare(percent: int):
@@ -115,20 +117,58 @@ def _compare(percent: int):
             for first, last in slices(batch.column("text_a")):
                 part = batch.slice(first, last - first)
                 a, b = shingles(part.column("text_a")), shingles(part.column("text_b"))
-                linked, apart = np.zeros(len(part), bool), []
+                linked, sizes, apart = np.zeros(len(part), bool), np.zeros(len(part), np.int64), []
                 for i in range(len(part)):
                     x, y = np.unique(a.of(i)), np.unique(b.of(i))
                     apart.append(np.setxor1d(x, y, assume_unique=True))
-                    both = (len(x) + len(y) - len(apart[i])) // 2
+                    sizes[i], both = len(y), (len(x) + len(y) - len(apart[i])) // 2
                     linked[i] = 100 * both >= percent * (both + len(apart[i]))
-                sizes = np.array([len(d) for d in apart])
-                least = minima(np.concatenate(apart), np.cumsum(sizes) - sizes, _DIFFERENCE_FACTORS)
-                keys = np.concatenate([band_keys(least[: r * n], n) for r, n in DIFFERENCE_BANDS.items()])
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.array(sizes, pa.int64()), pa.array(list(keys.T), pa.list_(pa.int64()))],
-                                                 ["a", "b", "linked", "apart", "bands"])
+                ends = pa.array(np.cumsum([0, *map(len, apart)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(apart).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(linked), pa.array(sizes), lists],
+                                                 ["a", "b", "linked", "n", "apart"])
     return compare
 
 
+def shared_hashes(x: pa.ListArray, y: pa.ListArray) -> np.ndarray:
+    """How many hashes each list of ``x`` has in common with each list of ``y``; a list holds none twice."""
+    sides = [(np.repeat(np.arange(len(s)), s.value_lengths().to_numpy()), s.flatten().to_numpy(), len(s)) for s in (x, y)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    found = np.zeros((len(x), len(y)), np.float32)
+    for at in range(0, len(common), _COLUMNS):
+        some, holds = common[at: at + _COLUMNS], []
+        for rows, hashes, n in sides:
+            place = np.minimum(np.searchsorted(some, hashes), len(some) - 1)
+            own = some[place] == hashes
+            holds.append(np.zeros((n, len(some)), np.float32))
+            holds[-1][rows[own], place[own]] = 1
+        found += holds[0] @ holds[1].T
+    return found.astype(np.int64)
+
+
+def _link_cell(percent: int):
+    """Links ``a, b`` between the groups of a cell's asking rows and those of its others, as few as join them."""
+    def link(cell: pa.Table) -> pa.Table:
+        asks = cell.column("asks").to_numpy()
+        sides = [cell.filter(pa.array(own)) for own in (asks, ~asks)]
+        if not all(map(len, sides)):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        x, y = (pa.concat_arrays(s.column("apart").chunks) for s in sides)
+        (n_x, n_y), (of_x, of_y) = ([s.column(c).to_numpy() for s in sides] for c in ("n", "component"))
+        apart = x.value_lengths().to_numpy()[:, None] + y.value_lengths().to_numpy() - 2 * shared_hashes(x, y)
+        both = (n_x[:, None] + n_y - apart) // 2
+        linked, none = 100 * both >= percent * (both + apart), np.iinfo(np.int64).max
+        least_x, least_y, before = of_x, of_y, None
+        while before is None or (least_x != before).any():
+            before = least_x
+            least_y = np.minimum(least_y, np.where(linked, least_x[:, None], none).min(0))
+            least_x = np.minimum(least_x, np.where(linked, least_y, none).min(1))
+        pairs = np.unique(np.stack([np.concatenate([of_x, of_y]), np.concatenate([least_x, least_y])]), axis=1)
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+    return link
+
+
 def _saved(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as a written table: Spark knows its size, and joins a small one without moving the other side."""
     path = fresh_dir(rows.sparkSession, name)
@@ -136,46 +176,43 @@ def _saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compare the full sets of likely ``pairs (a, b)``: linked or not, and band keys of what they differ in.
-
-    Also returns the texts that were compared.
-    """
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely, "a BIGINT, b BIGINT").checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _saved(docs.select("doc_id", "text").join(wanted, "doc_id"), "texts")
-    text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-    return likely.join(text("b"), "b").join(text("a"), "a").mapInArrow(_compare(percent), COMPARED_SCHEMA), texts
-
-
 def _with_hubs(members: DataFrame) -> DataFrame:
-    """``a, b`` for the hub ``a`` of each bucket and its other members, each pair once."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    reach = members.join(sizes, "bucket").groupBy("set_id").agg(F.sum("size").alias("reach"))
+    """``a, b, size`` for the hub ``a`` of each bucket and its other members, each pair once with its largest bucket's size."""
+    reach = members.groupBy("set_id").agg(F.sum("size").alias("reach"))
     hubs = members.join(reach, "set_id").groupBy("bucket").agg(F.max_by("set_id", F.struct("reach", -F.col("set_id"))).alias("a"))
-    return members.join(hubs, "bucket").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
-
+    return members.join(hubs, "bucket").where("a <> set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.max("size").alias("size"))
 
-def _by_difference(compared: DataFrame, band_rows: int) -> DataFrame:
-    """``bucket, set_id, apart``: documents by their hub and a band of ``band_rows`` registers of what they differ in from it."""
-    before = sum(n for r, n in DIFFERENCE_BANDS.items() if r < band_rows)
-    band = F.explode(F.slice("bands", before + 1, DIFFERENCE_BANDS[band_rows])).alias("band")
-    return compared.select(F.col("b").alias("set_id"), "apart", "a", band).select(F.xxhash64("a", "band").alias("bucket"), "set_id", "apart")
 
+def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Compare the full sets of ``pairs (a, b, size)``: linked or not, the size of b's set, and the hashes that only one of them has."""
+    pairs = _saved(pairs, "pairs")
+    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
+    likely = pairs.where("size = 2").join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely(percent), "a BIGINT, b BIGINT")
+    pairs = _saved(likely.unionAll(pairs.where("size > 2").select("a", "b")), "likely")
+    wanted = _saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    texts = _saved(docs.select("doc_id", "text").join(wanted, "doc_id"), "texts")
+    text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
+    return _saved(pairs.join(text("b"), "b").join(text("a"), "a").mapInArrow(_compare(percent), COMPARED_SCHEMA), "compared")
 
-def _still_apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows ``bucket, set_id, apart`` of buckets that hold several groups, with their group."""
-    named = buckets.join(groups, buckets["set_id"] == groups["node"], "left").select("bucket", "set_id", "apart", F.coalesce("component", "set_id").alias("component"))
-    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    return _saved(named.join(_saved(mixed, "mixed"), "bucket"), "apart")
 
+def _links_beside_hubs(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between ``groups`` among documents that were compared with the same hub.
 
-def _with_new_hubs(members: DataFrame, turn: int) -> DataFrame:
-    """``a, b`` for members outside their hub's group; first the hub nearest to the old one, then by lot."""
-    first = F.col("apart") if turn == 0 else F.xxhash64("bucket", "set_id", F.lit(turn))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(first.alias("first"), F.col("set_id").alias("a"), F.col("component").alias("hub_group"))).alias("hub"))
-    return members.join(hubs, "bucket").where("component <> hub.hub_group").select("hub.a", F.col("set_id").alias("b")).distinct()
+    Documents outside their hub's group are compared with all others of that hub, in cells of bounded size.
+    """
+    of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
+    component = F.coalesce("group_b", "b")
+    named = compared.join(of("b"), "b", "left").join(of("a"), "a", "left").select(
+        "a", "b", "n", "apart", component.alias("component"), (component != F.coalesce("group_a", "a")).alias("asks"))
+    parts = lambda own: F.ceil(F.greatest(F.count(F.when(own, 1)) / CELL_ROWS, F.sum(F.when(own, F.size("apart"))) / CELL_HASHES)).cast("int")
+    sizes = named.groupBy("a").agg(F.count("*").alias("rows"), parts(F.col("asks")).alias("asking"), parts(F.lit(True)).alias("others"))
+    rows = named.join(_saved(sizes.where("rows > 1 AND asking > 0").drop("rows"), "hubs"), "a")
+    own = lambda n: F.pmod(F.xxhash64("b"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["a", "n", "apart", "component"]
+    cells = rows.where("asks").select(*columns, "asks", own("asking").alias("i"), every("others").alias("j")).unionByName(
+        rows.select(*columns, F.lit(False).alias("asks"), own("others").alias("j"), every("asking").alias("i")))
+    return cells.groupBy("a", "i", "j").applyInArrow(_link_cell(percent), "a BIGINT, b BIGINT").distinct().checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -197,28 +234,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ids = sketches.groupBy("digest").agg(F.min("doc_id").alias("set_id")).where("digest IS NOT NULL").checkpoint()
     sets = sketches.join(ids.select(F.col("set_id").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "set_id")
     banded = sets.select("set_id", F.explode("bands").alias("bucket"))
-    crowded = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+    crowded = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = banded.join(crowded, "bucket").checkpoint()
 
-    compared, texts = _compared(_with_hubs(members), sets, docs, percent)
-    compared = compared.checkpoint()
-    # Later rounds only meet documents of the first: their texts and sketches are a small part.
-    sets = _saved(sets.select("set_id", "n_shingles", "registers").join(texts.select(F.col("doc_id").alias("set_id")), "set_id"), "sketches")
-    links = compared.where("linked").select("a", "b")
-    groups = _saved(components(links), "groups")
-    waiting = deque((r, 0, _by_difference(compared, r)) for r in sorted(DIFFERENCE_BANDS, reverse=True))
-    quiet = 0  # turns since the last link
-    while waiting and quiet < len(waiting):
-        band_rows, turn, members = waiting.popleft()
-        members = _still_apart(members.select("bucket", "set_id", "apart"), groups)
-        if members.isEmpty():
-            continue
-        waiting.append((band_rows, turn + 1, members))
-        more = _compared(_with_new_hubs(members, turn), sets, texts, percent)[0].where("linked").select("a", "b").checkpoint()
-        quiet += 1
-        if not more.isEmpty():
-            links, quiet = links.unionAll(more), 0
-            groups = _saved(components(links), "groups")
+    compared = _compared(_with_hubs(members), sets, docs, percent)
+    groups = _saved(components(compared.where("linked")), "groups")
+    more = _links_beside_hubs(compared, groups, percent)
+    if not more.isEmpty():
+        groups = _saved(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more)), "groups")
 
     named = sketches.select("doc_id", "n_shingles", "digest").join(ids, "digest", "left")
     return (named.join(groups, named["set_id"] == groups["node"], "left")

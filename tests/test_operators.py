@@ -7,6 +7,7 @@ ties, empty clusters, a hot cluster, nulls and malformed export lines.
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -367,3 +368,13 @@ def test_group_size_with_one_hot_key(spark):
     got = OT.with_group_size(df, "name")
     assert got.count() == 990
     assert {(r["name"] == "hot", r["count"]) for r in got.select("name", "count").distinct().collect()} == {(True, 900), (False, 1)}
+
+
+def test_distances_to_centres_need_little_memory_beside_the_points():
+    points, centres = np.random.default_rng(2).random((4000, 768)), np.random.default_rng(3).random((3, 768))
+    tracemalloc.start()
+    found = OC.squared_distances(points, centres)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < points.nbytes / 4
+    assert (found == np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)).all()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Centroids = list[tuple[int, list[float]]]
+#: Numbers of a matrix that are compared with a centre at once.
+_NUMBERS = 1 << 17
 
 CENTROID_SCHEMA = T.StructType(
     [T.StructField("cluster_id", T.IntegerType(), False), T.StructField("centroid", T.ArrayType(T.DoubleType()), False)]
@@ -41,8 +43,11 @@ def centroid_frame(spark: SparkSession, centroids: Centroids) -> DataFrame:
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distance of every point to every centre; equal inputs give equal results wherever they stand."""
     d2 = np.empty((len(points), len(centres)))
-    for j, centre in enumerate(centres):
-        d2[:, j] = ((points - centre) ** 2).sum(axis=1)
+    step = max(1, _NUMBERS // max(1, centres.shape[1]))
+    for at in range(0, len(points), step):
+        some = points[at: at + step]
+        for j, centre in enumerate(centres):
+            d2[at: at + step, j] = ((some - centre) ** 2).sum(axis=1)
     return d2
 
 

@@ -88,6 +88,12 @@ def test_sketches_estimate_and_merge():
     assert abs(found - 1500 / 2500) < 0.17
 
 
+def test_unlike_texts_of_one_bucket_are_compared_too(spark, documents):
+    pairs = spark.createDataFrame([(0, 1)], "a BIGINT, b BIGINT")
+    found = near_dedup._compared(pairs, documents(["a b c d e f", "u v w x y z"]), 85).collect()
+    assert [(r["a"], r["b"], r["linked"], r["n"], len(r["apart"])) for r in found] == [(0, 1, False, 2, 4)]
+
+
 def test_repeated_runs_go_and_short_ones_stay(documents):
     line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     run = [line("a", 20), line("b", 20), line("c", 20)]

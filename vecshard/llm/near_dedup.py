@@ -10,8 +10,7 @@ their full sets. Copies of one text that were changed often may be close to each
 hub. What two documents differ in from the same hub tells exactly how they differ from each
 other, so all documents that met a hub and are still in different groups are compared by these
 short lists, many at a time. Every two documents that share a bucket are thus linked, found to be
-in one group already, or compared. Only where a bucket holds nothing but one pair may a likelihood
-estimate from all registers drop it, if it is hopeless.
+in one group already, or compared. No pair is dropped by an estimate.
 """
 
 from __future__ import annotations
@@ -31,14 +30,13 @@ from vecshard.session import checkpoint_dir, fresh_dir
 PERCENT = 85
 BANDS, BAND_ROWS = 32, 4
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 2
-ESTIMATE_SLACK = 0.35  # eight standard errors of an estimate and more
 #: Documents, and hashes of what they differ in from their hub, on each side of a cell of comparisons.
 CELL_ROWS, CELL_HASHES = 1000, 1_000_000
 _COLUMNS = 2048
 _FACTORS = hash_factors(BANDS * BAND_ROWS, 1)
 _BAND_FACTORS = hash_factors(BAND_ROWS, 2).astype(np.uint64)
 
-SKETCH_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, bands ARRAY<BIGINT>"
+SKETCH_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
 COMPARED_SCHEMA = "a BIGINT, b BIGINT, linked BOOLEAN, n BIGINT, apart ARRAY<BIGINT>"
 
 
@@ -86,29 +84,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [np.unique(found.of(i)) for i in full]
             out = {"n_shingles": np.zeros(last - first, np.int64)}
             out["n_shingles"][full] = [len(s) for s in sets]
-            columns = {k: np.full(last - first, None, object) for k in ("digest", "registers", "bands")}
+            columns = {k: np.full(last - first, None, object) for k in ("digest", "bands")}
             if len(full):
-                sketch = registers(minima(found.hashes, found.starts[full], _FACTORS))
-                keys = band_keys(sketch, BANDS)
+                keys = band_keys(registers(minima(found.hashes, found.starts[full], _FACTORS)), BANDS)
                 for k, i in enumerate(full):
                     columns["digest"][i] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest()
-                    columns["registers"][i] = sketch[:, k].tobytes()
                     columns["bands"][i] = keys[:, k]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[first:last], pa.array(out["n_shingles"]), pa.array(columns["digest"], pa.binary()),
-                 pa.array(columns["registers"], pa.binary()), pa.array(columns["bands"], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "registers", "bands"])
-
-
-def _likely(percent: int):
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
-                a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint16).reshape(len(part), -1) for c in ("registers_a", "registers_b"))
-                found = estimate_jaccard(a, b, part.column("n_a").to_numpy(), part.column("n_b").to_numpy())
-                yield part.select(["a", "b"]).filter(pa.array(found >= percent / 100 - ESTIMATE_SLACK))
-    return likely
+                 pa.array(columns["bands"], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands"])
 
 
 def _compare(percent: int):
@@ -177,18 +162,15 @@ def _saved(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
-    """``a, b, size`` for the hub ``a`` of each bucket and its other members, each pair once with its largest bucket's size."""
+    """``a, b`` for the hub ``a`` of each bucket and its other members, each pair once."""
     reach = members.groupBy("set_id").agg(F.sum("size").alias("reach"))
     hubs = members.join(reach, "set_id").groupBy("bucket").agg(F.max_by("set_id", F.struct("reach", -F.col("set_id"))).alias("a"))
-    return members.join(hubs, "bucket").where("a <> set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.max("size").alias("size"))
+    return members.join(hubs, "bucket").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Compare the full sets of ``pairs (a, b, size)``: linked or not, the size of b's set, and the hashes that only one of them has."""
+def _compared(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Compare the full sets of all ``pairs (a, b)``: linked or not, the size of b's set, and the hashes that only one of them has."""
     pairs = _saved(pairs, "pairs")
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-    likely = pairs.where("size = 2").join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely(percent), "a BIGINT, b BIGINT")
-    pairs = _saved(likely.unionAll(pairs.where("size > 2").select("a", "b")), "likely")
     wanted = _saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     texts = _saved(docs.select("doc_id", "text").join(wanted, "doc_id"), "texts")
     text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
@@ -237,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = banded.join(crowded, "bucket").checkpoint()
 
-    compared = _compared(_with_hubs(members), sets, docs, percent)
+    compared = _compared(_with_hubs(members), docs, percent)
     groups = _saved(components(compared.where("linked")), "groups")
     more = _links_beside_hubs(compared, groups, percent)
     if not more.isEmpty():

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vecshard.functions import lines as L
 from vecshard.functions import vectors as V
 from vecshard.operators import centroids as OC
 from vecshard.operators import ids as OI
@@ -378,3 +379,12 @@ def test_distances_to_centres_need_little_memory_beside_the_points():
     tracemalloc.stop()
     assert most < points.nbytes / 4
     assert (found == np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)).all()
+
+
+def test_numbers_are_cast_at_once_and_still_checked(spark):
+    made_up = ["1", "1e99", "9" * 200 + "e99", "9" * 201, "9" * 400, "1e309", "-1E400", "1e-999", " +1. ", ".5", "1d", ""]
+    df = spark.createDataFrame([(f"a\t{x},2",) for x in made_up], "line STRING")
+    checked = df.select(L.is_valid_line(F.col("line"), 2).alias("valid"), L.line_reason(F.col("line"), 2).alias("reason"), L.vector_numbers(F.col("line")).alias("v"))
+    assert [r["reason"] for r in checked.collect()] == [None] * 4 + ["not_finite"] * 3 + [None] * 3 + ["not_a_number"] * 2
+    assert all(r["valid"] == (r["reason"] is None) for r in checked.collect())
+    assert "lambda" not in df.select(L.vector_numbers(F.col("line")))._jdf.queryExecution().optimizedPlan().toString()

@@ -36,6 +36,9 @@ FIELD_PATTERN = (
     r"(?:,\s*+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+)*+\z"
 )
 
+# A number that is finite whatever its digits are: 200 of them and an exponent of 99 at most.
+_SURE_NUMBER = r"\s*+[+-]?(?:[0-9]{1,200}+(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2}+)?\s*+"
+
 REASONS = ("no_vector", "not_a_number", "not_finite", "wrong_dimension")
 DEFAULT_DIM = 32
 
@@ -63,25 +66,32 @@ def vector_numbers(line: Column) -> Column:
     The cast skips the white space around a number, so only valid lines need no
     further cleaning; ``is_valid_line`` says which lines those are.
     """
-    return F.transform(F.split(vector_text(line), ","), lambda e: e.try_cast("double"))
+    return F.split(vector_text(line), ",").try_cast("array<double>")
 
 
 def _all_finite(nums: Column) -> Column:
     return F.forall(nums, lambda x: x.isNotNull() & (F.abs(x) != F.lit(_INF)))
 
 
+def _surely_valid(text: Column, dim: int) -> Column:
+    """True for nearly all valid fields: one pattern finds ``dim`` numbers that cannot overflow a double."""
+    return text.rlike(rf"^{_SURE_NUMBER}(?:,{_SURE_NUMBER}){{{dim - 1}}}+\z")
+
+
 def is_valid_line(line: Column, dim: int = DEFAULT_DIM) -> Column:
     """True when the line has an id field, ``dim`` decimal numbers and all are finite doubles.
 
-    One pattern checks the whole field; no element is looked at on its own.
+    One pattern checks the whole field. Only when it leaves a doubt are the numbers looked at.
     """
     text = vector_text(line)
-    return (
-        text.isNotNull()
-        & (text != "")
-        & text.rlike(FIELD_PATTERN)
-        & (F.size(F.split(text, ",")) == F.lit(dim))
-        & _all_finite(vector_numbers(line))
+    return text.isNotNull() & (
+        _surely_valid(text, dim)
+        | (
+            (text != "")
+            & text.rlike(FIELD_PATTERN)
+            & (F.size(F.split(text, ",")) == F.lit(dim))
+            & _all_finite(vector_numbers(line))
+        )
     )
 
 
@@ -105,7 +115,8 @@ def line_reason(line: Column, dim: int = DEFAULT_DIM) -> Column:
     text = vector_text(line)
     elems = F.split(text, ",")
     return (
-        F.when(text.isNull() | (text == ""), F.lit("no_vector"))
+        F.when(_surely_valid(text, dim), F.lit(None).cast("string"))
+        .when(text.isNull() | (text == ""), F.lit("no_vector"))
         .when(~text.rlike(FIELD_PATTERN), _element_reason(elems))
         .when(~_all_finite(vector_numbers(line)), F.lit("not_finite"))
         .when(F.size(elems) != F.lit(dim), F.lit("wrong_dimension"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from test_shard_jobs import _items, _labels, _lloyd
+from vecshard.operators import tables as OT
 from vecshard.plans import build as B
 from vecshard.plans import index_store as IX
 from vecshard.plans.common import start_model
@@ -71,6 +72,15 @@ def test_only_changed_shards_are_written(spark, tmp_path):
     assert _rows(IX.IndexStore(spark, root).rows()) == {"c": (6, 1, 1, 10.0)}
 
 
+def test_moved_vectors_are_written_once(spark, tmp_path, monkeypatch):
+    store = IX.IndexStore(spark, str(tmp_path / "index"))
+    rows = spark.createDataFrame([(n, c, [0.0], "f", n, n % 2) for n, c in enumerate("abc")],
+                                 "item_index BIGINT, item_id STRING, vector ARRAY<DOUBLE>, file_name STRING, line_no BIGINT, cluster_id INT")
+    monkeypatch.setattr(OT, "written", None)  # no table beside the shards
+    store.replace(rows, {0, 1})
+    assert _rows(store.rows()) == {"a": (0, 0, 2, 0.0), "b": (1, 1, 1, 0.0), "c": (2, 0, 2, 0.0)}
+
+
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_build_equals_plain_kmeans(spark, data_root, which, tmp_path):
     source = f"{data_root}/{which}"

@@ -79,9 +79,10 @@ def incremental_shard_update(store: IndexStore, lines: DataFrame, centroids: OC.
     row are written, so the same lines change none a second time. Returns the changed items:
     ``item_index, item_id, cluster_id, vector, is_new``.
     """
-    current = written(OL.current_vectors_with_arrival(OL.parse_vectors(lines)), None, "arrived-vectors")
-    first_new = store.state["next_index"]
-    store.add_ids(current)
+    valid, first_new = OL.parse_vectors(lines), store.state["next_index"]
+    store.add_ids(valid)
+    # Vectors that are chosen by item already lie where their indexes do, so they are moved and written once.
+    current = OL.current_vectors_with_arrival(valid)
     labelled = written(OC.assign(current.join(store.dictionary(), "item_id"), centroids).drop("distance"), None, "labelled")
     held = store.rows().select("item_id", F.struct("file_name", "line_no").alias("_held"))
     changed, place = F.col("written_at") >= utc_time(cutoff), F.struct("file_name", "line_no")

@@ -81,6 +81,13 @@ def test_moved_vectors_are_written_once(spark, tmp_path, monkeypatch):
     assert _rows(store.rows()) == {"a": (0, 0, 2, 0.0), "b": (1, 1, 1, 0.0), "c": (2, 0, 2, 0.0)}
 
 
+def test_a_build_keeps_no_second_copy_of_its_vectors(spark, monkeypatch):
+    lines = spark.createDataFrame([("f", n, _line(i, v)) for n, (i, v) in enumerate([("a", 0), ("b", 9), ("c", 11)])], "file_name STRING, line_no BIGINT, line STRING")
+    monkeypatch.setattr(OT, "written", None)
+    build = B.prepare(lines, lambda items: CENTRES)
+    assert build.sizes == {0: 1, 1: 2} and {(r["item_index"], r["cluster_size"]) for r in build.shards.collect()} == {(0, 1), (1, 2), (2, 2)}
+
+
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_build_equals_plain_kmeans(spark, data_root, which, tmp_path):
     source = f"{data_root}/{which}"

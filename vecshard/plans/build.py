@@ -22,7 +22,7 @@ import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,11 @@ class BuildOutput:
 
 @dataclass
 class Prepared:
-    """All that a build writes: invalid lines, numbered items, centres and sized shard rows."""
+    """All that a build writes: invalid lines, numbered items, centres and shard rows.
+
+    Shard rows are labelled where the numbered items lie, once to count each cluster and once when they are
+    written, so the vectors are not stored a second time in between.
+    """
 
     rejects: DataFrame
     items: DataFrame
@@ -80,6 +84,7 @@ class Prepared:
 
     def __post_init__(self):
         self.sizes = {r["cluster_id"]: r["cluster_size"] for r in OT.cluster_sizes(self.shards).collect()}
+        self.shards = OT.with_known_size(self.shards.drop("cluster_size"), self.sizes)
 
 
 def ingest(lines: DataFrame, dim: int = 32) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +98,7 @@ def prepare(lines: DataFrame, train: Callable[[DataFrame], OC.Centroids], dim: i
     """Ingest ``lines``, train on their items and label these with the nearest of the final centres."""
     rejects, items = ingest(lines, dim)
     model = train(items)
-    return Prepared(rejects, items, model, OT.with_cluster_size(OC.assign(items.select("item_index", "vector"), model)))
+    return Prepared(rejects, items, model, OC.assign(items.select("item_index", "vector"), model))
 
 
 def prepare_reduced(lines: DataFrame, start: OC.Centroids, pca_dim: int = 8, dim: int = 32) -> Prepared:
@@ -102,7 +107,7 @@ def prepare_reduced(lines: DataFrame, start: OC.Centroids, pca_dim: int = 8, dim
     pca = OP.fit(items, pca_dim)
     reduced = OP.project(items.select("item_index", "vector"), pca)
     model = OK.lloyd(reduced, OP.project_points(start, pca), vector="reduced").centroids
-    shards = OT.with_cluster_size(OC.assign(reduced, model, vector="reduced"))
+    shards = OC.assign(reduced, model, vector="reduced")
     return Prepared(rejects, items, model, shards, OP.components_table(items.sparkSession, pca))
 
 
@@ -152,7 +157,8 @@ def repeated_builds(spark: SparkSession, source_dir: str, start: OC.Centroids) -
         files = tuple(fs.list_files(spark, path))
         if files not in known:
             known.clear()
-            known[files] = prepare(tables.vector_lines(spark, source_dir), seeded(start))
+            build = prepare(tables.vector_lines(spark, source_dir), seeded(start))
+            known[files] = replace(build, shards=written(build.shards, None, "labelled"))  # many builds read them
         out = write_build(known[files], folder)
         return out.rows, out.clusters
 

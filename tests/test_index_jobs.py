@@ -50,6 +50,14 @@ def test_stream_keeps_indexes_and_moves_rows_over_restarts(spark, tmp_path):
     assert [(r["file_name"], r["line_no"], r["reason"]) for r in rejects] == [("e2", 3, "no_vector")]
 
 
+def test_stream_writes_landed_vectors_once_before_their_shards(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path / "in")
+    _write(landing, "e1", [_line("a", 0), _line("b", 12)], 1000)
+    monkeypatch.setattr(IX, "written", None)  # no second table of the same vectors
+    found = stream_index_from_files(spark, landing, str(tmp_path / "out"), spark.createDataFrame([], "item_id STRING, item_index BIGINT"), CENTRES)
+    assert _rows(found) == {"a": (0, 0, 1, 0.0), "b": (1, 1, 1, 12.0)}
+
+
 def _current(spark, items: dict[str, float]):
     rows = [(i, [float(v)] * 32, "f", 1) for i, v in items.items()]
     return spark.createDataFrame(rows, "item_id STRING, vector ARRAY<DOUBLE>, file_name STRING, line_no BIGINT")

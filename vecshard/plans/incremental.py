@@ -87,6 +87,6 @@ def incremental_shard_update(store: IndexStore, lines: DataFrame, centroids: OC.
     held = store.rows().select("item_id", F.struct("file_name", "line_no").alias("_held"))
     changed, place = F.col("written_at") >= utc_time(cutoff), F.struct("file_name", "line_no")
     to_move = labelled.join(held, "item_id", "left").where(F.col("_held").isNull() | (changed & (F.col("_held") != place)))
-    move_items(store, to_move.select("item_id", "item_index", "vector", "cluster_id", "file_name", "line_no"))
+    move_items(store, written(to_move.select("item_id", "item_index", "vector", "cluster_id", "file_name", "line_no"), None, "changed-items"))
     store.commit()
     return labelled.where(changed).select("item_index", "item_id", "cluster_id", "vector", (F.col("item_index") >= first_new).alias("is_new"))

@@ -81,6 +81,28 @@ def test_counted_sequences_give_chances_and_help():
     assert counted.score(ids, sizes).sum() > plain.score(ids, sizes).sum()
 
 
+def test_rare_sequences_count_like_frequent_ones(spark, documents):
+    rng = np.random.default_rng(3)
+    parts = [np.append(rng.integers(1, 9, 12), 0) for _ in range(80)]
+    ids, sizes = np.concatenate(parts), np.full(80, 13)
+    classes, counts = np.arange(9) % 2, np.bincount(ids[:780], minlength=9)
+    share = (counts + 0.5) / np.bincount(classes, counts + 0.5)[classes]
+    want = attention.Shares(share)
+    for n in (1, 2):
+        want = attention.Continuations(*np.unique(attention.sequences(ids[:780], sizes[:60], n), return_counts=True), n, classes, want)
+    keys = np.unique(attention.sequences(ids, sizes))
+    seen = dict(zip(*np.unique(attention.sequences(ids[:780], sizes[:60]), return_counts=True)))
+    triples = spark.createDataFrame([(int(k), int(seen.get(k, 0))) for k in keys], "key BIGINT, n BIGINT")
+    pairs = triples.groupBy(F.expr("key & 4294967295").alias("key")).agg(F.sum("n").alias("n"))
+    known = spark.createDataFrame([(i, int(classes[i]), float(share[i])) for i in range(9)], "key BIGINT, class BIGINT, chance DOUBLE")
+    got = {r["key"]: r["chance"] for r in lm_score.sequence_chances(triples, lm_score.sequence_chances(pairs, known, 1), 2).collect()}
+    assert [got[int(k)] for k in keys] == pytest.approx(want.chance(keys).tolist(), rel=1e-5)
+    words = "time year people way day man thing woman life child".split()
+    docs = documents([" ".join(rng.choice(words, 20)) for _ in range(60)] + [None]).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    few, all_ = (by_id(lm_score.attention_scores(docs, 1, frequent)) for frequent in (5, 100_000))
+    assert len(few) == 61 and all(few[i]["score"] == pytest.approx(r["score"], rel=1e-5) for i, r in all_.items())
+
+
 def test_word_scores(documents):
     texts = ["a b a", "A c", None, "", "new words", "a"] * 5
     got = by_id(lm_score.score_texts(documents(texts)))

@@ -22,6 +22,7 @@ WIDTH = 8
 CLASSES = 48
 NEIGHBOURS = 256
 BATCH = 192
+AT_ONCE = 24
 BASE_PART = np.float32(0.01)  # of each chance of a class, so much is its share in the corpus
 TABLES = ("query", "key", "value")
 WEIGHTS = (*TABLES, "distance", "out")
@@ -115,7 +116,7 @@ class AttentionModel:
     out: np.ndarray       # 2 * width + 1 x classes: from what was looked up, the last id and a constant
     classes: np.ndarray   # class of each id
     base: np.ndarray      # share of each class in the training corpus
-    within: Shares | Continuations  # chance of each id within its class
+    within: Shares | Continuations | None  # chance of each id within its class; without it, classes are scored
 
     def score(self, ids: np.ndarray, sizes: np.ndarray, block: int = 1024) -> np.ndarray:
         """log10 chance of each text. ``ids`` holds the texts one after another, each with its end id.
@@ -156,6 +157,8 @@ class AttentionModel:
             total[at: at + block] = np.where(real[low:high], chance, 0).reshape(-1, STRIDE).sum(1, dtype=float)
         if not len(ends):
             return total
+        if self.within is None:
+            return np.add.reduceat(total, ends - pieces)
         within = np.log10(self.within.chance(sequences(ids, sizes)))
         return np.add.reduceat(total, ends - pieces) + np.add.reduceat(within, np.cumsum(sizes) - sizes)
 
@@ -185,7 +188,8 @@ def id_classes(cells: np.ndarray, times: np.ndarray, counts: np.ndarray, classes
     rng, seen = np.random.default_rng(seed), np.flatnonzero(counts)
     if not len(seen):
         return np.zeros(len(counts), np.int64)
-    table = np.bincount(cells.astype(np.int64), times, len(counts) * 2 * NEIGHBOURS).astype(np.float32).reshape(len(counts), -1)
+    table = np.zeros((len(counts), 2 * NEIGHBOURS), np.float32)
+    np.add.at(table.ravel(), cells.astype(np.int64), np.asarray(times, np.float32))
     table /= table.sum(1, keepdims=True).clip(1)
     np.sqrt(table, out=table)
     weight = counts.astype(np.float32)
@@ -238,12 +242,12 @@ def _descend(p: dict, classes: np.ndarray, batches: Iterable[tuple[np.ndarray, n
     for ids, begin, rate in batches:
         seen = ids[begin[:, None] + np.arange(WINDOW)]
         wanted = classes[ids[begin[:, None] + np.arange(WINDOW) + 1]]
-        g, touched = _gradients(p, seen, wanted, age), np.unique(seen)
+        touched, g = _gradients(p, seen, wanted, age)
         for k, v in g.items():
             rows = touched if k in TABLES else slice(None)
-            moment[k][rows] = 0.9 * moment[k][rows] + 0.1 * v[rows]
-            scale[k][rows] = 0.98 * scale[k][rows] + 0.02 * v[rows] ** 2
-            p[k][rows] -= rate * moment[k][rows] / (np.sqrt(scale[k][rows]) + 1e-6)
+            moment[k][rows] = m = 0.9 * moment[k][rows] + 0.1 * v
+            scale[k][rows] = s = 0.98 * scale[k][rows] + 0.02 * v**2
+            p[k][rows] -= rate * m / (np.sqrt(s) + 1e-6)
 
 
 def _rows(p: dict) -> np.ndarray:
@@ -291,25 +295,38 @@ def mean_weights(weights: dict, sums: np.ndarray) -> dict:
     return out | {"distance": shared[:WINDOW], "out": shared[WINDOW: WINDOW + weights["out"].size].reshape(weights["out"].shape)}
 
 
-def _gradients(p: dict, seen: np.ndarray, wanted: np.ndarray, age: np.ndarray) -> dict:
-    """Gradient of the mean log-loss of the next id's class."""
-    q, k, v = p["query"][seen], p["key"][seen], p["value"][seen]
-    weight = q @ k.transpose(0, 2, 1) + np.where(age >= 0, p["distance"][np.clip(age, 0, None)], -1e9).astype(np.float32)
-    weight = np.exp(weight - weight.max(2, keepdims=True))
-    weight /= weight.sum(2, keepdims=True)
-    inputs = np.concatenate([weight @ v, v, np.ones((*seen.shape, 1), np.float32)], axis=2)
-    logits = inputs @ p["out"]
-    chance = np.exp(logits - logits.max(2, keepdims=True))
-    chance /= chance.sum(2, keepdims=True)
-    np.put_along_axis(chance, wanted[..., None], np.take_along_axis(chance, wanted[..., None], 2) - 1, 2)
-    chance /= wanted.size
-    by_input = chance @ p["out"].T
-    by_found = by_input[..., :WIDTH]
-    by_weight = by_found @ v.transpose(0, 2, 1)
-    by_score = weight * (by_weight - (weight * by_weight).sum(2, keepdims=True))
-    out = {"out": inputs.reshape(-1, inputs.shape[2]).T @ chance.reshape(-1, CLASSES),
-           "distance": np.bincount(np.clip(age, 0, None).ravel(), (by_score.sum(0) * (age >= 0)).ravel(), WINDOW).astype(np.float32)}
-    for name, part in (("query", by_score @ k), ("key", by_score.transpose(0, 2, 1) @ q), ("value", weight.transpose(0, 2, 1) @ by_found + by_input[..., WIDTH: 2 * WIDTH])):
-        out[name] = np.zeros_like(p[name])
-        np.add.at(out[name], seen.ravel(), part.reshape(-1, WIDTH))
-    return out
+def _gradients(p: dict, seen: np.ndarray, wanted: np.ndarray, age: np.ndarray) -> tuple[np.ndarray, dict]:
+    """Gradient of the mean log-loss of the next id's class.
+
+    Returns the distinct ids in ``seen`` and, for the tables, only their rows. A few windows are
+    taken at a time, so that what is computed for them stays in the processor's cache.
+    """
+    far = np.where(age >= 0, np.exp(p["distance"])[np.clip(age, 0, None)], 0).astype(np.float32)
+    back = np.ascontiguousarray(p["out"][:-1].T) / np.float32(wanted.size)
+    rows, out, by_age = np.empty((*seen.shape, 3 * WIDTH), np.float32), np.zeros_like(p["out"]), np.zeros_like(far)
+    for at in range(0, len(seen), AT_ONCE):
+        ids, part = seen[at: at + AT_ONCE], rows[at: at + AT_ONCE]
+        q, k, v = (p[name].take(ids, axis=0) for name in TABLES)
+        weight = q @ k.transpose(0, 2, 1)
+        np.exp(np.minimum(weight, 60, out=weight), out=weight)
+        weight *= far
+        weight /= (weight @ np.ones(WINDOW, np.float32))[..., None] + np.float32(1e-30)
+        found = weight @ v
+        inputs = np.concatenate([found, v, np.ones((*ids.shape, 1), np.float32)], axis=2).reshape(-1, 2 * WIDTH + 1)
+        chance = inputs @ p["out"]
+        np.exp(np.minimum(chance, 80, out=chance), out=chance)
+        chance /= (chance @ np.ones(CLASSES, np.float32))[:, None]
+        chance[np.arange(len(chance)), wanted[at: at + AT_ONCE].ravel()] -= 1
+        out += inputs.T @ chance
+        by_input = (chance @ back).reshape(*ids.shape, -1)
+        by_found = np.ascontiguousarray(by_input[..., :WIDTH])
+        by_score = by_found @ v.transpose(0, 2, 1)
+        by_score -= (by_found * found).sum(2, keepdims=True)
+        by_score *= weight
+        by_age += by_score.sum(0)
+        part[..., :WIDTH], part[..., WIDTH: 2 * WIDTH] = by_score @ k, by_score.transpose(0, 2, 1) @ q
+        part[..., 2 * WIDTH:] = weight.transpose(0, 2, 1) @ by_found + by_input[..., WIDTH:]
+    touched, own = np.unique(seen, return_inverse=True)
+    sums = np.stack([np.bincount(own.ravel(), column) for column in rows.reshape(-1, 3 * WIDTH).T], axis=1).astype(np.float32)
+    shared = {"out": out / np.float32(wanted.size), "distance": np.bincount(np.clip(age, 0, None).ravel(), (by_age * (age >= 0)).ravel(), WINDOW).astype(np.float32)}
+    return touched, shared | {name: sums[:, i * WIDTH: (i + 1) * WIDTH] for i, name in enumerate(TABLES)}

@@ -2,7 +2,8 @@
 
 Two models are used: word frequencies with additive smoothing, and causal self-attention
 over subword ids. Counts come from all training texts. Very frequent words are sent to
-every task as a table of bounded size; counts of the others are joined.
+every task as a table of bounded size; counts of the others are joined. The same holds for
+sequences of subword ids.
 """
 
 from __future__ import annotations
@@ -13,13 +14,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vecshard.llm.attention import WEIGHTS, common_ids, fit_attention, id_classes, mean_weights, neighbour_cells, sequences, train_further
+from vecshard.llm.attention import (
+    DISCOUNT, WEIGHTS, KeyTable, common_ids, fit_attention, id_classes, mean_weights, neighbour_cells, sequences, train_further,
+)
 from vecshard.llm.subwords import RANKS_FILE, encoder
 from vecshard.llm.text import slices, word_hashes
 from vecshard.session import checkpoint_dir, fresh_dir
+from vecshard.sources.tables import written
 
 FOLDS, HELD_OUT = 5, 1
 FREQUENT_WORDS = 100_000
@@ -66,10 +71,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sequences of all texts with their counts in the training texts."""
     def parts():
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                yield np.unique(sequences(*_joined(batch.column("ids")[at: at + 256])), return_counts=True)
+            for held_out in (False, True):
+                column = batch.column("ids").filter(pc.equal(batch.column("held_out"), held_out))
+                for at in range(0, len(column), 256):
+                    keys, n = np.unique(sequences(*_joined(column[at: at + 256])), return_counts=True)
+                    yield keys, n * (not held_out)
     return _added(parts())
 
 
@@ -120,13 +129,33 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint16), np.array([len(t) // 2 for t in texts])
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts ``n`` from the highest counts down, as many whole classes of similar counts as give at most ``most``."""
-    level = F.floor(8 * F.log2("n"))
-    sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
-    kept = int((np.cumsum([r["count"] for r in sizes]) <= most).sum())
-    found = counts.where(level >= (sizes[kept - 1]["level"] if kept else 1 << 30)).select("key", "n").toArrow()
-    return found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The count ``n`` that at most ``most`` rows reach; rows of similar counts stay together."""
+    sizes = counts.where("n > 0").groupBy(F.floor(8 * F.log2("n")).alias("level")).agg(F.count("*").alias("rows"), F.min("n").alias("least")).orderBy(F.desc("level")).collect()
+    kept = int((np.cumsum([r["rows"] for r in sizes]) <= most).sum())
+    return sizes[kept - 1]["least"] if kept else 1 << 62
+
+
+def sequence_chances(counts: DataFrame, fewer: DataFrame, order: int) -> DataFrame:
+    """``key, n, class, chance`` of the last id of each sequence within its class, after the ``order`` ids before it.
+
+    ``counts`` has :func:`sequences` of that order and their counts ``n``, which may be 0; ``fewer`` has
+    ``key, class, chance`` of the sequences without their first id. Every count gives up ``DISCOUNT``.
+    What a class gains by that after some ids goes to all its ids by their chance after fewer ids.
+    """
+    low, alike = F.col("key").bitwiseAND(F.lit((1 << 16 * order) - 1)), Window.partitionBy(F.shiftright("key", 16), "class")
+    total, gain = F.sum("n").over(alike), DISCOUNT * F.sum(F.least("n", F.lit(1))).over(alike)
+    chance = F.when(total > 0, (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + gain * F.col("fewer")) / total).otherwise(F.col("fewer"))
+    found = counts.join(fewer.select(F.col("key").alias("low"), "class", F.col("chance").alias("fewer")), low == F.col("low"))
+    return found.select("key", "n", "class", chance.alias("chance"))
+
+
+def _repeats(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values of each row, their rows and how often they occur there."""
+    order = np.lexsort((values, rows))
+    values, rows = values[order], rows[order]
+    new = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])])) if len(values) else np.zeros(0, np.int64)
+    return values[new], rows[new], np.diff(np.concatenate([new, [len(values)]]))
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +163,8 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last in slices(batch.column("text")):
             ids, sizes = encoder(file=RANKS_FILE).encode([t or "" for t in batch.column("text")[first:last].to_pylist()], END_ID)
             parts = np.split(ids.astype(np.uint16), np.cumsum(sizes)[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:last], batch.column("held_out")[first:last], pa.array([p.tobytes() for p in parts], pa.binary())],
-                                             ["doc_id", "held_out", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("row")[first:last], batch.column("doc_id")[first:last], batch.column("held_out")[first:last], pa.array([p.tobytes() for p in parts], pa.binary())],
+                                             ["row", "doc_id", "held_out", "ids"])
 
 
 def _known_words(words: np.ndarray, logs: np.ndarray):
@@ -148,14 +177,11 @@ def _known_words(words: np.ndarray, logs: np.ndarray):
                 at = np.minimum(np.searchsorted(words, found), len(words) - 1)
                 known = words[at] == found if len(words) else np.zeros(len(found), bool)
                 own = (np.diff(starts), np.bincount(rows[known], minlength=last - first), np.bincount(rows[known], logs[at[known]] if len(words) else None, last - first))
-                order = np.lexsort((found[~known], rows[~known]))
-                rare, owner = found[~known][order], rows[~known][order]
-                new = np.flatnonzero(np.concatenate([[True], (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1])])) if len(rare) else np.zeros(0, np.int64)
-                times = np.diff(np.concatenate([new, [len(rare)]]))
+                rare, owner, times = _repeats(found[~known], rows[~known])
                 ids = batch.column("doc_id")[first:last]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(pa.array(owner[new]))]), pa.concat_arrays([pa.nulls(last - first, pa.int64()), pa.array(rare[new].view(np.int64))]),
-                     pa.array(np.concatenate([own[0], times])), pa.array(np.concatenate([own[1], np.zeros(len(new), np.int64)])), pa.array(np.concatenate([own[2], np.zeros(len(new))]))],
+                    [pa.concat_arrays([ids, ids.take(pa.array(owner))]), pa.concat_arrays([pa.nulls(last - first, pa.int64()), pa.array(rare.view(np.int64))]),
+                     pa.array(np.concatenate([own[0], times])), pa.array(np.concatenate([own[1], np.zeros(len(rare), np.int64)])), pa.array(np.concatenate([own[2], np.zeros(len(rare))]))],
                     ["doc_id", "word", "n", "known", "logs"])
     return tally
 
@@ -189,42 +215,61 @@ def word_scores(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(end_count + 0.5)) - tokens * scale).alias("base_score"))
 
 
-def attention_scores(docs: DataFrame, first_texts: int = FIRST_TEXTS) -> DataFrame:
+def attention_scores(docs: DataFrame, first_texts: int = FIRST_TEXTS, frequent: int = SEQUENCES) -> DataFrame:
     """``doc_id, score``: log10 chance of each whole text by the attention model.
 
     The attention weights are fitted on all training texts. They start from a fit on
     ``first_texts`` of them, picked by a hash of their id. Classes of ids come from the
     neighbours of each id in all training texts. Ids and sequences of two and three ids are
-    counted in all of them too; the model holds the ``SEQUENCES`` most frequent of each length.
+    counted in all of them too. Up to ``frequent`` sequences are sent to every task, the others
+    are joined; the scores do not depend on that number.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "ids")
-    docs.select("doc_id", "held_out", "text").mapInArrow(_encoded, "doc_id BIGINT, held_out BOOLEAN, ids BINARY").write.option("compression", "zstd").parquet(path + "/texts")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
+    rows.mapInArrow(_encoded, "row BIGINT, doc_id BIGINT, held_out BOOLEAN, ids BINARY").write.option("compression", "zstd").parquet(path + "/texts")
     encoded = spark.read.parquet(path + "/texts")
     training = encoded.where("NOT held_out")
-    training.select("ids").mapInArrow(_sequence_counts, "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path + "/sequences")
+    encoded.select("held_out", "ids").mapInArrow(_sequence_counts, "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path + "/sequences")
     triples = spark.read.parquet(path + "/sequences")
     shorter = lambda n: triples.groupBy(F.col("key").bitwiseAND(F.lit((1 << 16 * n) - 1)).alias("key")).agg(F.sum("n").alias("n"))
     found = shorter(1).toArrow()
     counts = np.zeros(encoder(file=RANKS_FILE).size, np.int64)
     counts[found.column("key").to_numpy()] = found.column("n").to_numpy()
-    followed = _most_frequent(shorter(2), SEQUENCES), _most_frequent(triples, SEQUENCES)
     cells = (shorter(2).mapInArrow(_neighbour_counts(common_ids(counts)), "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
              .select(F.col("key").cast("int"), F.col("n").cast("float")).toArrow())
     classes = id_classes(cells.column("key").to_numpy(), cells.column("n").to_numpy(), counts)
     texts = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_texts).select("ids").toArrow().column("ids").to_pylist()
     ids = np.concatenate([np.zeros(1, np.int64), *(np.frombuffer(t, np.uint16).astype(np.int64) for t in texts)])
-    start = fit_attention(ids, counts, followed, classes)
+    start = fit_attention(ids, counts, classes=classes)
+    known = spark.createDataFrame(pa.table({"key": np.arange(len(counts)), "class": classes, "chance": start.within.share}))
+    # Chances of pairs are written, so that Spark knows their size and need not move the longer sequences to a small table.
+    pairs = written(sequence_chances(shorter(2), known, 1).drop("n"), path + "/pairs", "pairs")
+    chances = written(sequence_chances(triples, pairs, 2).select("key", "n", F.log10("chance").cast("float").alias("logs")), path + "/chances", "chances")
     weights = _train_on_all(training, {k: getattr(start, k) for k in WEIGHTS}, classes)
-    model = spark.sparkContext.broadcast(replace(start, **weights))
+    least = _least_count(chances, frequent)
+    top, rest = chances.where(F.col("n") >= least).select("key", "logs").toArrow(), chances.where(F.col("n") < least)
+    table, logs = KeyTable(top.column("key").to_numpy().view(np.uint64)), top.column("logs").to_numpy()
+    model = spark.sparkContext.broadcast((replace(start, within=None, **weights), table, np.append(logs[table.order], np.float32(0))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attention, table, logs = model.value
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                scores = model.value.score(*_joined(part.column("ids")))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-    return encoded.select("doc_id", "ids").mapInArrow(score, "doc_id BIGINT, score DOUBLE")
+                ids, sizes = _joined(part.column("ids"))
+                found = sequences(ids, sizes)
+                places, known = table.find(found)
+                own = attention.score(ids, sizes) + np.add.reduceat(np.where(known, logs[places], 0), np.cumsum(sizes) - sizes, dtype=float)
+                rare, owner, times = _repeats(found[~known], np.repeat(np.arange(len(sizes)), sizes)[~known])
+                rows = part.column("row").to_numpy()
+                # A text's own row has a key below 0, which no sequence has.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([rows, rows[owner]])), pa.concat_arrays([part.column("doc_id"), pa.nulls(len(rare), pa.int64())]),
+                     pa.array(np.concatenate([-1 - rows, rare.view(np.int64)])), pa.array(np.concatenate([own, times]))], ["row", "doc_id", "key", "value"])
+    parts = encoded.select("row", "doc_id", "ids").mapInArrow(score, "row BIGINT, doc_id BIGINT, key BIGINT, value DOUBLE")
+    return (parts.join(rest.select("key", "logs"), "key", "left").groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.sum(F.col("value") * F.coalesce("logs", F.lit(1.0))).alias("score")).select("doc_id", "score"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:

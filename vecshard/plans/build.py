@@ -25,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vecshard.functions import vectors as V
@@ -262,22 +262,21 @@ def publish_ready(spark: SparkSession, source_dir: str, build_id: str = "build-0
 def audit(spark: SparkSession, lines: DataFrame, out: BuildOutput) -> DataFrame:
     """Check a finished build against itself and its input; one row of violation counts."""
     checkpoint_dir(spark)
-    # Read four times below; checkpointed so the export is parsed once.
+    # Read three times below; checkpointed so the export is parsed once.
     items = (
         OL.current_vectors(OL.parse_vectors(lines))
         .select("item_id", F.col("vector").alias("cur_vector"))
         .checkpoint(eager=True)
+        .withColumn("_live", F.lit(True))
     )
     dictionary = spark.read.parquet(out.dictionary)
     shards = spark.read.parquet(out.shards)
     model = OC.collect_centroids(spark.read.parquet(out.centroids))
     n_items = items.count()
-    id_counts = dictionary.groupBy("item_id").agg(F.count(F.lit(1)).alias("_ids"))
-    ix_counts = dictionary.groupBy("item_index").agg(F.count(F.lit(1)).alias("_ixs"))
-    checked = (
-        dictionary.join(id_counts, "item_id")
-        .join(ix_counts, "item_index")
-        .join(items.select("item_id", F.lit(True).alias("_live")), "item_id", "left")
+    entries = (
+        dictionary.withColumn("_ixs", F.count(F.lit(1)).over(Window.partitionBy("item_index")))
+        .withColumn("_ids", F.count(F.lit(1)).over(Window.partitionBy("item_id")))
+        .where(F.col("item_id").isNotNull() & F.col("item_index").isNotNull())
     )
     bad = (
         F.col("_live").isNull()
@@ -286,25 +285,33 @@ def audit(spark: SparkSession, lines: DataFrame, out: BuildOutput) -> DataFrame:
         | (F.col("item_index") < 0)
         | (F.col("item_index") >= F.lit(n_items))
     )
+    checked = entries.join(items.select("item_id", "_live"), "item_id", "left")
     dict_stats = checked.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(bad, F.lit(1))).alias("bad")).first()
-    decoded = shards.join(dictionary.dropDuplicates(["item_index"]), "item_index", "left")
-    per_item = decoded.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("_rows"))
-    missing = items.join(per_item, "item_id", "left_anti").count()
-    repeated = per_item.where(F.col("_rows") > 1).count()
-    # One pass over the shards checks both the label and the stored cluster size of each row.
+    # One pass over the shards checks the label, the stored cluster size, the item and the vector of each row.
     sizes = shards.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"))
-    sized = shards.join(F.broadcast(sizes), "cluster_id")
-    relabelled = OC.assign(sized.withColumnRenamed("cluster_id", "_written"), model)
-    shard_stats = relabelled.agg(
-        F.count(F.when(F.col("cluster_id") != F.col("_written"), F.lit(1))).alias("wrong_cluster"),
-        F.count(F.when(F.col("_n") != F.col("cluster_size"), F.lit(1))).alias("wrong_size"),
+    sized = shards.join(F.broadcast(sizes), "cluster_id", "left")
+    relabelled = OC.assign(sized.withColumnRenamed("cluster_id", "_written"), model).select(
+        "item_index",
+        "vector",
+        (F.col("cluster_id") != F.col("_written")).alias("_wrong_cluster"),
+        (F.col("_n") != F.col("cluster_size")).alias("_wrong_size"),
+    )
+    decoded = relabelled.join(dictionary.dropDuplicates(["item_index"]), "item_index", "left")
+    same_vector = F.coalesce(F.col("vector") == F.col("cur_vector"), F.lit(False))
+    per_item = decoded.join(items, "item_id", "left").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("_live").alias("_live_rows"),
+        F.count_if("_wrong_cluster").alias("wrong_cluster"),
+        F.count_if("_wrong_size").alias("wrong_size"),
+        F.count_if(~same_vector).alias("wrong_vector"),
+    )
+    shard_stats = per_item.agg(
+        F.count_if(F.col("_live_rows") > 0).alias("found"),
+        F.count_if(F.col("item_id").isNotNull() & (F.col("_rows") > 1)).alias("repeated"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("wrong_cluster", "wrong_size", "wrong_vector")],
     ).first()
-    wrong_cluster = int(shard_stats["wrong_cluster"])
-    wrong_size = int(shard_stats["wrong_size"])
-    compared = decoded.join(items, "item_id", "left")
-    wrong_vector = compared.where(~F.coalesce(F.col("vector") == F.col("cur_vector"), F.lit(False))).count()
-    row = [(n_items, int(dict_stats["rows"]), int(dict_stats["bad"]), missing, repeated, wrong_cluster,
-            wrong_size, wrong_vector)]
+    row = [(n_items, dict_stats["rows"], dict_stats["bad"], n_items - shard_stats["found"], shard_stats["repeated"],
+            shard_stats["wrong_cluster"], shard_stats["wrong_size"], shard_stats["wrong_vector"])]
     return spark.createDataFrame(
         row,
         "items BIGINT, dictionary_rows BIGINT, bad_dictionary BIGINT, missing_items BIGINT, repeated_items BIGINT, "

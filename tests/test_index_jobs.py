@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from test_shard_jobs import _items, _labels, _lloyd
 from vecshard.operators import tables as OT
@@ -80,6 +81,34 @@ def test_only_changed_shards_are_written(spark, tmp_path):
     assert _rows(IX.IndexStore(spark, root).rows()) == {"c": (6, 1, 1, 10.0)}
 
 
+def _noted(spark, df, column: str):
+    """``df`` and a count of the values of ``column`` that were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def note(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, note.asNondeterministic()(column)), seen
+
+
+def test_a_rebuild_computes_its_items_once(spark, tmp_path):
+    store = IX.IndexStore(spark, str(tmp_path / "index"), spark.createDataFrame([("b", 4), ("gone", 6)], "item_id STRING, item_index BIGINT"))
+    items, seen = _noted(spark, _current(spark, {"b": 0, "c": 1, "a": 11}).union(_current(spark, {"c": 1})), "item_id")
+    rows = IX.rebuild_changed_shards(store, items, CENTRES).collect()
+    assert sorted((r["item_id"], r["item_index"], r["cluster_id"], r["cluster_size"]) for r in rows) == [
+        ("a", 7, 1, 1), ("b", 4, 0, 3), ("c", 8, 0, 3), ("c", 8, 0, 3)]
+    assert seen.value == 4
+
+
+def test_items_without_an_id_get_no_shard(spark, tmp_path):
+    store = IX.IndexStore(spark, str(tmp_path / "index"))
+    items = _current(spark, {"a": 0}).union(_current(spark, {"": 1}).withColumn("item_id", F.lit(None).cast("string")))
+    assert [r["item_id"] for r in IX.rebuild_changed_shards(store, items, CENTRES).collect()] == ["a"]
+    assert IX.rebuild_changed_shards(store, _current(spark, {"a": 0}), CENTRES).count() == 0
+
+
 def test_moved_vectors_are_written_once(spark, tmp_path, monkeypatch):
     store = IX.IndexStore(spark, str(tmp_path / "index"))
     rows = spark.createDataFrame([(n, c, [0.0], "f", n, n % 2) for n, c in enumerate("abc")],

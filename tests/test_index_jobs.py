@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from test_shard_jobs import _items, _labels, _lloyd
 from vecshard.operators import tables as OT
 from vecshard.plans import build as B
+from vecshard.plans import incremental as INC
 from vecshard.plans import index_store as IX
 from vecshard.plans.common import start_model
 from vecshard.sources import tables
@@ -102,6 +103,25 @@ def test_a_rebuild_computes_its_items_once(spark, tmp_path):
     assert seen.value == 4
 
 
+def test_an_update_parses_its_lines_once(spark, tmp_path):
+    root, known = str(tmp_path / "index"), spark.createDataFrame([("b", 4), ("kept", 6)], "item_id STRING, item_index BIGINT")
+    IX.rebuild_changed_shards(IX.IndexStore(spark, root, known), _current(spark, {"b": 0, "kept": 1}), CENTRES)
+    old, new = "2026-01-01 00:00:00", "2026-02-01 00:00:00"
+    rows = [("f", 1, _line("kept", 1), old), ("g", 1, _line("b", 11), new), ("g", 2, _line("a", 1), new), ("g", 2, _line("a", 1), new),
+            ("g", 3, _line("unheld", 99), old), ("g", 4, "broken", new)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING, at STRING")
+    lines, seen = _noted(spark, lines.selectExpr("file_name", "line_no", "line", "CAST(at AS TIMESTAMP) AS exported_at", "CAST(at AS TIMESTAMP) AS written_at"), "line")
+    update = lambda: sorted((r["item_id"], r["item_index"], r["cluster_id"], r["vector"][0], r["is_new"]) for r in
+                            INC.incremental_shard_update(IX.IndexStore(spark, root), lines, CENTRES, new).collect())
+    assert update() == [("a", 7, 0, 1.0, True), ("b", 4, 1, 11.0, False)]
+    assert seen.value == len(rows)
+    store = IX.IndexStore(spark, root)
+    assert _rows(store.rows()) == {"a": (7, 0, 2, 1.0), "kept": (6, 0, 2, 1.0), "b": (4, 1, 1, 11.0), "unheld": (8, 2, 1, 99.0)}
+    # The same lines again: the changed items are returned, and no shard is written.
+    assert update() == [("a", 7, 0, 1.0, False), ("b", 4, 1, 11.0, False)]
+    assert IX.IndexStore(spark, root).state["shards"] == store.state["shards"]
+
+
 def test_items_without_an_id_get_no_shard(spark, tmp_path):
     store = IX.IndexStore(spark, str(tmp_path / "index"))
     items = _current(spark, {"a": 0}).union(_current(spark, {"": 1}).withColumn("item_id", F.lit(None).cast("string")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vecshard.functions.times import utc_time
 from vecshard.operators import centroids as OC
 from vecshard.operators import lines as OL
-from vecshard.plans.index_store import IndexStore, move_items
+from vecshard.plans.index_store import IndexStore, labelled_items, move_items, with_new_indexes
 from vecshard.sources import fs
 from vecshard.sources.tables import written
 
@@ -79,14 +79,15 @@ def incremental_shard_update(store: IndexStore, lines: DataFrame, centroids: OC.
     row are written, so the same lines change none a second time. Returns the changed items:
     ``item_index, item_id, cluster_id, vector, is_new``.
     """
-    valid, first_new = OL.parse_vectors(lines), store.state["next_index"]
-    store.add_ids(valid)
-    # Vectors that are chosen by item already lie where their indexes do, so they are moved and written once.
-    current = OL.current_vectors_with_arrival(valid)
-    labelled = written(OC.assign(current.join(store.dictionary(), "item_id"), centroids).drop("distance"), None, "labelled")
+    first_new = store.state["next_index"]
+    current = OL.current_vectors_with_arrival(OL.parse_vectors(lines))
+    labelled, new_ids = labelled_items(store, current, centroids)
     held = store.rows().select("item_id", F.struct("file_name", "line_no").alias("_held"))
     changed, place = F.col("written_at") >= utc_time(cutoff), F.struct("file_name", "line_no")
-    to_move = labelled.join(held, "item_id", "left").where(F.col("_held").isNull() | (changed & (F.col("_held") != place)))
-    move_items(store, written(to_move.select("item_id", "item_index", "vector", "cluster_id", "file_name", "line_no"), None, "changed-items"))
+    # Changed items that already lie in their shard are returned, but not moved.
+    found = with_new_indexes(labelled, new_ids).join(held, "item_id", "left").where(F.col("_held").isNull() | changed)
+    moves = F.col("_held").isNull() | (F.col("_held") != place)
+    found = written(found.withColumns({"_changed": changed, "_moves": moves}).drop("_held", "exported_at", "written_at"), None, "changed-items")
+    move_items(store, found.where("_moves").drop("_changed", "_moves"))
     store.commit()
-    return labelled.where(changed).select("item_index", "item_id", "cluster_id", "vector", (F.col("item_index") >= first_new).alias("is_new"))
+    return found.where("_changed").select("item_index", "item_id", "cluster_id", "vector", (F.col("item_index") >= first_new).alias("is_new"))
